@@ -149,7 +149,7 @@ def owners_midpoint(c: str | Column) -> Column:
     ok = x.rlike(pattern)
     return F.when(
         ok,
-        (F.try_cast(low, "double") + F.try_cast(high, "double")) / F.lit(2.0),
+        (low.try_cast("double") + high.try_cast("double")) / F.lit(2.0),
     )
 
 
@@ -166,12 +166,13 @@ def release_year(c: str | Column) -> Column:
     return F.when(x.rlike(pattern), F.regexp_extract(x, pattern, 3).cast("int"))
 
 
-def split_list(c: str | Column, filler: str | None = "None") -> Column:
-    """Comma-separated text to a distinct array of trimmed, non-empty items.
+def split_list(c: str | Column, filler: str = "None") -> Column:
+    """Comma-separated labels to a distinct array of trimmed items.
 
-    Null text and the filler value (``'None'`` after a fill) give no items.
+    Empty items and the filler (``'None'``, written where a list was
+    missing) are dropped; null text gives an empty array.
     """
     x = col_of(c)
-    items = F.transform(F.split(x, ","), lambda s: F.trim(s))
-    keep = F.filter(items, lambda s: (s != F.lit("")) & (s != F.lit(filler)) if filler else s != F.lit(""))
-    return F.when(x.isNull(), F.array().cast("array<string>")).otherwise(F.array_distinct(keep))
+    items = F.transform(F.split(x, ","), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+    kept = F.filter(items, lambda s: (s != F.lit("")) & (s != F.lit(filler)))
+    return F.coalesce(F.array_distinct(kept), F.array().cast("array<string>"))
