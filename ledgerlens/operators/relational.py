@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import conf_int, shared_dir
+from ledgerlens.session import conf_int, materialize, shared_dir
 
 # Largest dimension, in rows, that a lookup broadcasts. Session setting
 # ``ledgerlens.broadcast.maxRows`` overrides it.
@@ -29,20 +29,27 @@ def broadcast_limit(spark: SparkSession) -> int:
     return conf_int(spark, BROADCAST_CONF, DEFAULT_BROADCAST_MAX_ROWS)
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def small_enough(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """For each table, whether it has at most ``max_rows`` rows.
 
-    One Spark job counts every table up to ``max_rows + 1`` rows, so the cost
-    is bounded by the limit, not by the table size.
+    One Spark job counts every table not checked before up to
+    ``max_rows + 1`` rows, so the cost is bounded by the limit, not by the
+    table size. Answers are remembered per table plan and input files, so a
+    session checks each dimension once.
     """
-    if not tables:
-        return {}
-    counts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
-        for name, df in tables.items()
-    ]
-    rows = reduce(DataFrame.unionByName, counts).collect()
-    return {r["table"]: r["n"] <= max_rows for r in rows}
+    keys = {name: (df.semanticHash(), tuple(df.inputFiles()), max_rows) for name, df in tables.items()}
+    unknown = {name: df for name, df in tables.items() if keys[name] not in _SIZE_CHECKS}
+    if unknown:
+        counts = [
+            df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
+            for name, df in unknown.items()
+        ]
+        for r in reduce(DataFrame.unionByName, counts).collect():
+            _SIZE_CHECKS[keys[r["table"]]] = r["n"] <= max_rows
+    return {name: _SIZE_CHECKS[keys[name]] for name in tables}
 
 
 def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
@@ -91,20 +98,23 @@ def order_columns(by: list[tuple[str, bool]]) -> list[Column]:
 
 
 def ranked(df: DataFrame, by: list[tuple[str, bool]], k: int | None = None,
-           rank_col: str = "rank") -> DataFrame:
+           rank_col: str = "rank", stored: bool = False) -> DataFrame:
     """Rows in the given order with a 1-based rank column in front.
 
     With ``k`` the result keeps the first k rows: Spark plans the sort and
     limit as a per-partition top-k followed by one merge of at most
     k x partitions rows, so no task ever holds the whole input. Without ``k``
-    every row is ranked: a result proven small is numbered in one task, a
-    larger one by :func:`sorted_with_position`.
+    every row is ranked: the rows are stored once (unless ``stored`` says
+    they already are), then a result proven small is numbered in one task and
+    a larger one by :func:`sorted_with_position`.
     """
     order = order_columns(by)
     if k is not None:
         top = df.orderBy(*order).limit(k)
         w = Window.orderBy(*order)
         return top.select(F.row_number().over(w).alias(rank_col), *df.columns)
+    if not stored:
+        df = materialize(df)
     limit = SINGLE_TASK_MAX_ROWS
     if small_enough({"rows": df}, limit)["rows"]:
         w = Window.orderBy(*order)

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import spread
+
 # Sketch accuracy for bracketing: a bracket spans about 4 * n / accuracy
 # rows, and accuracy grows with n so brackets stay near MAX_BRACKET_ROWS.
 MIN_SKETCH_ACCURACY = 10_000
@@ -177,13 +179,38 @@ def histogram(df: DataFrame, col: str, bins: int = 50, lo: float | None = None,
     return out
 
 
+def _kernel_sums(grid: list[float], h: float, col: str):
+    """Per-partition sums of exp(-((x - v) / h)^2 / 2) at every grid point x.
+
+    Runs inside Spark tasks with NumPy, a block of values at a time, and
+    yields one row per grid point; Spark then adds up the partitions' rows.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        g = np.asarray(grid, dtype=float)[:, None]
+        acc = np.zeros(len(grid))
+        for pdf in batches:
+            v = pdf[col].to_numpy(dtype=float)
+            v = v[~np.isnan(v)]
+            for start in range(0, len(v), 4096):
+                z = (g - v[None, start:start + 4096]) / h
+                acc += np.exp(-0.5 * z * z).sum(axis=1)
+        yield pd.DataFrame({"i": np.arange(len(grid), dtype=np.int32), "s": acc})
+
+    return run
+
+
 def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max: (i, x, density).
 
-    Bandwidth is Scott's rule, sample std * n^(-1/5). All grid points are
-    evaluated in one aggregation pass (one running sum per point), so the
-    cost is rows x points kernel evaluations with no shuffle of rows. The
-    density is null when the bandwidth is 0 or undefined.
+    Bandwidth is Scott's rule, sample std * n^(-1/5). Every task sums the
+    kernel over its rows at all grid points (NumPy, in blocks), so only
+    ``points`` partial sums per task are shuffled; the cost is rows x points
+    kernel evaluations spread over all tasks. The density is null when the
+    bandwidth is 0 or undefined.
     """
     spark = df.sparkSession
     m = m or moments(df, col)
@@ -196,58 +223,55 @@ def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> Da
     if not h:
         rows = [(i, float(x), None) for i, x in enumerate(grid)]
         return spark.createDataFrame(rows, "i int, x double, density double")
-    v = F.col(col)
-    norm = h * math.sqrt(2 * math.pi)
-    sums = df.filter(v.isNotNull()).agg(
-        *[F.sum(F.exp(-F.pow((F.lit(x) - v) / F.lit(h), 2) / 2)).alias(f"d{i}") for i, x in enumerate(grid)]
-    )
-    stacked = sums.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), F.col(f"d{i}").alias("s"))
-                for i, x in enumerate(grid)
-            ])
-        ).alias("p")
+    values = spread(df.select(F.col(col).cast("double").alias(col)).filter(F.col(col).isNotNull()))
+    sums = values.mapInPandas(_kernel_sums(grid, h, col), "i int, s double").groupBy("i").agg(
+        F.sum("s").alias("s")
     )
-    return stacked.select(
-        F.col("p.i").cast("int").alias("i"),
-        F.col("p.x").cast("double").alias("x"),
-        (F.col("p.s") / F.lit(float(n)) / F.lit(norm)).alias("density"),
+    xs = spark.createDataFrame([(i, float(x)) for i, x in enumerate(grid)], "i int, x double")
+    norm = h * math.sqrt(2 * math.pi)
+    return F.broadcast(xs).join(sums, "i").select(
+        "i", "x", (F.col("s") / F.lit(float(n)) / F.lit(norm)).alias("density")
     )
 
 
 def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, each on its complete rows.
 
-    One aggregation pass computes, for every unordered pair, the sample
-    covariance and deviations over rows where both values are present. r is
-    null with fewer than two such rows or a constant column; the diagonal is
-    exactly 1 otherwise, and values are clamped to [-1, 1].
+    Every row is expanded into one (pair, a, b) row per unordered pair,
+    values kept only where both are present, and grouped by pair: a small
+    aggregation (sample covariance and deviations) that Spark partially
+    aggregates per task and compiles to code. r is null with fewer than two
+    complete rows or a constant column; the diagonal is exactly 1 otherwise,
+    and values are clamped to [-1, 1].
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.covar_samp(xa, xb).alias(f"cov_{tag}"),
-                F.stddev_samp(xa).alias(f"sa_{tag}"),
-                F.stddev_samp(xb).alias(f"sb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    stats = df.agg(*aggs)
-    rows = []
-    for a, b, tag in pairs:
-        r = F.try_divide(F.col(f"cov_{tag}"), F.col(f"sa_{tag}") * F.col(f"sb_{tag}"))
-        r = F.when(F.col(f"sa_{tag}") * F.col(f"sb_{tag}") > 0, r)
-        r = F.when(r.isNull(), r).otherwise(F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.col_a", "p.col_b", "p.r")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(k).alias("pair"),
+            F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(a).cast("double")).alias("a"),
+            F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(b).cast("double")).alias("b"),
+        )
+        for k, (a, b) in enumerate(pairs)
+    ])).alias("p")).select("p.*")
+    stats = expanded.groupBy("pair").agg(
+        F.covar_samp("a", "b").alias("cov"), F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb")
+    )
+    names = F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for k, (a, b) in enumerate(pairs)
+    ])
+    spark = df.sparkSession
+    labels = spark.range(1).select(F.explode(names).alias("n")).select("n.*")
+    denom = F.col("sa") * F.col("sb")
+    raw = F.when(denom > 0, F.col("cov") / denom)
+    r = F.when(raw.isNull(), raw).when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    )
+    # At most len(cols)^2 rows on each side: the join is on the pair number.
+    joined = F.broadcast(labels).join(stats, "pair", "left").select("col_a", "col_b", r.alias("r"))
+    mirrored = joined.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return joined.unionByName(mirrored)
 
 
 def ols_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:

@@ -65,47 +65,66 @@ def state_table(state_sheet: DataFrame) -> DataFrame:
     return promote_header(state_sheet, "row_no")
 
 
-def joined_lines(tables: SalesTables, max_broadcast_rows: int | None = None) -> DataFrame:
-    """Order lines with customer, product, delivery place and state region."""
-    spark = tables.order_lines.sparkSession
-    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(spark)
+def state_lookup(state_sheet: DataFrame) -> DataFrame:
+    """The state sheet's data rows as (sheet_state_code, sheet_state, region).
 
-    states = state_table(tables.state_sheet)
-    code, state, region = states.columns[1:4]
-    sheet = states.select(
+    Columns are taken by position (code, state, region after row_no), and the
+    header row (smallest row_no) is dropped inside the plan by a scalar
+    subquery, so building the lookup runs no job of its own.
+    """
+    order_col, code, state, region = state_sheet.columns[:4]
+    first = state_sheet.select(F.min(order_col)).scalar()
+    return state_sheet.filter(F.col(order_col) != first).select(
         F.col(code).alias("sheet_state_code"),
         F.col(state).alias("sheet_state"),
         F.col(region).alias("region"),
     )
-    customers = tables.customers.select("customer_index", "customer_names")
-    products = tables.products.select("product_index", "product_name")
-    places = tables.delivery_regions.select(
-        "id", "name", "county", "state_code", "state", "type", "latitude", "longitude", "water_area"
-    )
-    small = small_enough(
-        {"customers": customers, "products": products, "places": places, "sheet": sheet}, limit
-    )
 
+
+def dimensions(tables: SalesTables) -> dict[str, DataFrame]:
+    """The five lookup tables, each cut to the columns the sales table uses."""
+    budget_name, budget_value = tables.product_budgets.columns[:2]
+    return {
+        "customers": tables.customers.select("customer_index", "customer_names"),
+        "products": tables.products.select("product_index", "product_name"),
+        "places": tables.delivery_regions.select(
+            "id", "name", "county", "state_code", "state", "type", "latitude", "longitude", "water_area"
+        ),
+        "sheet": state_lookup(tables.state_sheet),
+        "budgets": tables.product_budgets.select(
+            F.col(budget_name).alias("budget_product_name"), F.col(budget_value).alias("budget_value")
+        ),
+    }
+
+
+def _broadcastable(dims: dict[str, DataFrame], max_broadcast_rows: int | None, spark) -> dict[str, bool]:
+    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(spark)
+    return small_enough(dims, limit)
+
+
+def _joined(tables: SalesTables, dims: dict[str, DataFrame], small: dict[str, bool]) -> DataFrame:
     lines = tables.order_lines.select(*[n for n, _ in JOINED_COLUMNS[:12]])
-    out = lookup(lines, customers, "customer_name_index", "customer_index", small["customers"])
-    out = lookup(out, products, "product_description_index", "product_index", small["products"])
-    out = lookup(out, places, "delivery_region_index", "id", small["places"])
-    out = lookup(out, sheet, "state_code", "sheet_state_code", small["sheet"])
-    return out.select(*[n for n, _ in JOINED_COLUMNS])
+    out = lookup(lines, dims["customers"], "customer_name_index", "customer_index", small["customers"])
+    out = lookup(out, dims["products"], "product_description_index", "product_index", small["products"])
+    out = lookup(out, dims["places"], "delivery_region_index", "id", small["places"])
+    return lookup(out, dims["sheet"], "state_code", "sheet_state_code", small["sheet"])
+
+
+def joined_lines(tables: SalesTables, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Order lines with customer, product, delivery place and state region."""
+    dims = dimensions(tables)
+    dims.pop("budgets")
+    small = _broadcastable(dims, max_broadcast_rows, tables.order_lines.sparkSession)
+    return _joined(tables, dims, small).select(*[n for n, _ in JOINED_COLUMNS])
 
 
 def sales_fact(tables: SalesTables, budget_year: int = BUDGET_YEAR,
                max_broadcast_rows: int | None = None) -> DataFrame:
     """The cleaned 19-column sales table, all years, duplicate lines kept."""
-    spark = tables.order_lines.sparkSession
-    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(spark)
-    joined = joined_lines(tables, limit)
-    budget_name, budget_value = tables.product_budgets.columns[:2]
-    budgets = tables.product_budgets.select(
-        F.col(budget_name).alias("budget_product_name"), F.col(budget_value).alias("budget_value")
-    )
-    small = small_enough({"budgets": budgets}, limit)["budgets"]
-    with_budget = lookup(joined, budgets, "product_name", "budget_product_name", small)
+    dims = dimensions(tables)
+    small = _broadcastable(dims, max_broadcast_rows, tables.order_lines.sparkSession)
+    joined = _joined(tables, dims, small)
+    with_budget = lookup(joined, dims["budgets"], "product_name", "budget_product_name", small["budgets"])
     return with_budget.select(
         "order_number", "order_date", "channel", "warehouse_code", "order_quantity", "unit_price",
         F.col("line_total").alias("revenue"),

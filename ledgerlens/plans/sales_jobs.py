@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import profiling
 from ledgerlens.plans import sales, sales_reports as reports
-from ledgerlens.session import new_run_dir
+from ledgerlens.session import new_run_dir, spread
 from ledgerlens.sources.csv_io import read_csv, write_csv
 from ledgerlens.sources.tables import load_sales_tables
 
@@ -28,6 +28,18 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return sales.fact_from_folder(spark, folder)
 
 
+def _spread_tables(spark: SparkSession, folder: str):
+    """Source tables with the order lines spread over every task slot.
+
+    Exports format and write every row, so they use all cores even when the
+    order lines arrive in fewer files or row groups than there are slots.
+    """
+    tables = load_sales_tables(spark, folder)
+    d = tables.as_dict()
+    d["order_lines"] = spread(tables.order_lines)
+    return type(tables)(**d)
+
+
 def write_table_and_csv(df: DataFrame, run_dir: str) -> DataFrame:
     """Store a table as Parquet, export it as CSV, and return the stored table."""
     spark = df.sparkSession
@@ -44,7 +56,7 @@ def state_header_fix(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_export(spark: SparkSession, folder: str) -> DataFrame:
     """Join order lines to all four lookups and export the wide table as CSV."""
-    joined = sales.joined_lines(load_sales_tables(spark, folder))
+    joined = sales.joined_lines(_spread_tables(spark, folder))
     out = new_run_dir(spark, "joined_lines")
     write_csv(joined, out)
     return read_csv(spark, out, sales.ddl(sales.JOINED_COLUMNS))
@@ -52,12 +64,14 @@ def joined_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and export the 19-column sales table."""
-    return write_table_and_csv(_fact(spark, folder), new_run_dir(spark, "sales_fact"))
+    fact = sales.sales_fact(_spread_tables(spark, folder))
+    return write_table_and_csv(fact, new_run_dir(spark, "sales_fact"))
 
 
 def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and export the 21-column analysis table."""
-    return write_table_and_csv(_lines(spark, folder), new_run_dir(spark, "analysis_table"))
+    lines = sales.analysis_lines(sales.sales_fact(_spread_tables(spark, folder)))
+    return write_table_and_csv(lines, new_run_dir(spark, "analysis_table"))
 
 
 def budget_year_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,7 +127,7 @@ def _with_total(grouped: DataFrame, exact_col: str, total_col: str) -> DataFrame
 
 def channel_mix(lines: DataFrame) -> DataFrame:
     """Revenue and share of total per channel, largest first."""
-    grouped = (
+    grouped = materialize(
         lines.filter(F.col("channel").isNotNull())
         .groupBy("channel")
         .agg(money_total("revenue").alias("revenue_exact"))
@@ -144,7 +144,7 @@ def channel_mix(lines: DataFrame) -> DataFrame:
         percent("revenue", "total_revenue").alias("share_pct"),
         "total_revenue",
     )
-    return ranked(out, [("revenue", True), ("channel", False)])
+    return ranked(materialize(out), [("revenue", True), ("channel", False)], stored=True)
 
 
 CHANNEL_MIX_SQL = ANALYSIS_LINES_CTE + f""",
@@ -718,7 +718,9 @@ def customer_segments(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    customers = customer_revenue_margin(lines).filter(F.col("profit_margin").isNotNull())
+    # k-means passes over its input once per iteration: store the customer
+    # table once instead of re-running the joins and grouping each time.
+    customers = materialize(customer_revenue_margin(lines).filter(F.col("profit_margin").isNotNull()))
     features = VectorAssembler(inputCols=["revenue", "profit_margin"], outputCol="raw").transform(customers)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(features).transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

@@ -56,3 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over every task slot when it sits in fewer partitions.
+
+    Used before CPU-heavy work per row on a small derived table (one that
+    adaptive execution coalesced into a few partitions). A table that already
+    has at least as many partitions as the session has slots is returned
+    unchanged, so large inputs are never reshuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
