@@ -63,6 +63,16 @@ def round_even(c: str | Column, digits: int = 2) -> Column:
     return F.bround(col_of(c), digits)
 
 
+def to_datetime(c: str | Column, fmt: str | None = None) -> Column:
+    """Text to a timestamp without time zone; timestamps pass through.
+
+    Under ANSI mode text that does not parse raises an error rather than
+    becoming null.
+    """
+    x = col_of(c)
+    return F.to_timestamp_ntz(x, F.lit(fmt)) if fmt else F.to_timestamp_ntz(x)
+
+
 def year_of(c: str | Column) -> Column:
     return F.year(col_of(c))
 

@@ -178,3 +178,34 @@ def reindex(df: DataFrame, key: str, labels: list, position_col: str = "position
         [(i + 1, v) for i, v in enumerate(labels)], f"{position_col} int, {key} {dict(df.dtypes)[key]}"
     )
     return domain.join(df, key, "left").orderBy(position_col)
+
+
+def sort_by(df: DataFrame, col: str, descending: bool = True, tiebreak: str | None = None) -> DataFrame:
+    """Rows ordered by a measure, nulls last, ties broken by ``tiebreak`` ascending."""
+    by = [(col, descending)] + ([(tiebreak, False)] if tiebreak else [])
+    return df.orderBy(*order_columns(by))
+
+
+def head(df: DataFrame, n: int, order_by: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """The first n rows; repeatable only with an order (then a per-task top-n)."""
+    return df.orderBy(*order_columns(order_by)).limit(n) if order_by else df.limit(n)
+
+
+def with_share(grouped: DataFrame, value: str, share_col: str = "share_pct",
+               total_col: str | None = None) -> DataFrame:
+    """Each row's percentage of the column's total over all rows.
+
+    A result proven small (at most 100,000 rows) takes the total from a
+    window in one task; a larger one from a one-row aggregation passed back
+    as a literal. A zero total gives null shares.
+    """
+    if small_enough({"rows": grouped}, SINGLE_TASK_MAX_ROWS)["rows"]:
+        total = F.sum(value).over(Window.partitionBy())
+    else:
+        total = F.lit(grouped.agg(F.sum(value).alias("t")).first()["t"])
+    out = grouped.withColumn("__total", total)
+    out = out.withColumn(share_col, F.try_divide(F.col(value).cast("double"), F.col("__total").cast("double")) * 100)
+    if total_col:
+        out = out.withColumnRenamed("__total", total_col)
+        return out
+    return out.drop("__total")

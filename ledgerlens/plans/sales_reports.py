@@ -21,7 +21,7 @@ from ledgerlens.functions.scalar import (
     money_total, month_period, percent, round_even,
 )
 from ledgerlens.operators import stats
-from ledgerlens.operators.relational import ranked, small_enough, SINGLE_TASK_MAX_ROWS
+from ledgerlens.operators.relational import ranked, with_share
 from ledgerlens.plans.sales import ANALYSIS_COLUMNS, ANALYSIS_LINES_CTE
 from ledgerlens.session import materialize
 
@@ -113,18 +113,6 @@ FROM g ORDER BY revenue DESC NULLS LAST, product_name LIMIT 10
 """
 
 
-def _with_total(grouped: DataFrame, exact_col: str, total_col: str) -> DataFrame:
-    """Attach the exact sum of a decimal column over all rows to every row.
-
-    A result proven small is summed by a window in one task; a larger one
-    gets the total from a one-row aggregation passed back as a literal.
-    """
-    if small_enough({"rows": grouped}, SINGLE_TASK_MAX_ROWS)["rows"]:
-        return grouped.withColumn(total_col, F.sum(exact_col).over(Window.partitionBy()))
-    total = grouped.agg(F.sum(exact_col).alias("t")).first()["t"]
-    return grouped.withColumn(total_col, F.lit(total).cast(grouped.schema[exact_col].dataType))
-
-
 def channel_mix(lines: DataFrame) -> DataFrame:
     """Revenue and share of total per channel, largest first."""
     grouped = materialize(
@@ -132,18 +120,14 @@ def channel_mix(lines: DataFrame) -> DataFrame:
         .groupBy("channel")
         .agg(money_total("revenue").alias("revenue_exact"))
     )
-    withtotal = _with_total(grouped, "revenue_exact", "total_exact").select(
+    withtotal = with_share(grouped, "revenue_exact", "share_pct", "total_exact")
+    out = withtotal.select(
         "channel",
+        format_compact(F.col("revenue_exact").cast("double")).alias("label"),
         F.col("revenue_exact").cast("double").alias("revenue"),
+        percent(F.col("revenue_exact").cast("double"), F.col("total_exact").cast("double")).alias("share_pct"),
         F.col("total_exact").cast("double").alias("total_revenue"),
     )
-    out = withtotal.select(
-        "channel",
-        format_compact("revenue").alias("label"),
-        "revenue",
-        percent("revenue", "total_revenue").alias("share_pct"),
-        "total_revenue",
-    )
     return ranked(materialize(out), [("revenue", True), ("channel", False)], stored=True)
 
 

@@ -87,6 +87,7 @@ def test_csv_round_trip_keeps_values(spark):
     rows = [
         ("a \"quoted\" name", "x\ny", " padded ", dt.datetime(2020, 1, 2, 3, 4, 5, 123456), 1.5e7, None),
         ("", None, "NA", None, -0.1, 3),
+        ("crlf", "x\r\ny", "tab\tin", None, 0.0, -1),
     ]
     schema = "a string, b string, c string, t timestamp_ntz, d double, n bigint"
     df = spark.createDataFrame(rows, schema)
