@@ -158,13 +158,7 @@ def price_bands(catalog: DataFrame) -> DataFrame:
     """Games per price band (six bands, always) and each band's share."""
     spark = catalog.sparkSession
     g = games(catalog, ["price"]).filter(F.col("price").isNotNull())
-    p = F.col("price")
-    band = F.when(p == 0, 1)
-    for no, _, lo, hi in PRICE_BANDS[1:]:
-        cond = p >= F.lit(lo) if lo else p > F.lit(0.0)
-        if hi is not None:
-            cond = cond & (p < F.lit(hi))
-        band = band.when(cond, no)
+    band = price_band(F.col("price"))
     # At most seven rows (six bands and a row for prices outside them), so the
     # totals below are windows over a bounded table.
     counts = g.groupBy(band.alias("band_no")).agg(F.count(F.lit(1)).alias("n"))
@@ -179,6 +173,36 @@ def price_bands(catalog: DataFrame) -> DataFrame:
     )
 
 
+def price_band(price: F.Column) -> F.Column:
+    """Band number 1-6 of a price (see PRICE_BANDS); null for a negative or null price."""
+    band = F.when(price == 0, 1)
+    for no, _, lo, hi in PRICE_BANDS[1:]:
+        cond = price >= F.lit(lo) if lo else price > F.lit(0.0)
+        if hi is not None:
+            cond = cond & (price < F.lit(hi))
+        band = band.when(cond, no)
+    return band
+
+
+def price_vs_reviews(catalog: DataFrame) -> DataFrame:
+    """Per price band: games with a price and at least one vote, and their
+    unweighted mean share of positive votes; all six bands, empty ones with
+    0 games and a null mean."""
+    spark = catalog.sparkSession
+    g = games(catalog, ["price", "positive", "negative"]).filter(
+        F.col("price").isNotNull() & F.col("positive").isNotNull() & F.col("negative").isNotNull()
+        & ((F.col("positive") + F.col("negative")) > 0)
+    )
+    stats = g.groupBy(price_band(F.col("price")).alias("band_no")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(percent("positive", F.col("positive") + F.col("negative"))).alias("m")
+    )
+    bands = spark.createDataFrame([(no, label) for no, label, _, _ in PRICE_BANDS], "band_no int, band string")
+    return bands.join(stats, "band_no", "left").select(
+        "band_no", "band", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_games"),
+        F.col("m").alias("avg_positive_pct"),
+    )
+
+
 def _top_labels(catalog: DataFrame, source: str, label: str, k: int) -> DataFrame:
     g = games(catalog, [source]).filter(F.col(source).isNotNull())
     counts = g.select(F.explode(split_list(source)).alias(label)).groupBy(label).agg(
@@ -258,6 +282,7 @@ top_genres_job = _job(top_genres)
 top_categories_job = _job(top_categories)
 most_players_job = _job(most_players)
 review_sentiment_job = _job(review_sentiment)
+price_vs_reviews_job = _job(price_vs_reviews)
 
 
 # Reference SQL (DuckDB) over a view named game_catalog.
@@ -399,3 +424,20 @@ r AS (SELECT app_id, name, positive + negative AS n_reviews,
 SELECT CAST(row_number() OVER (ORDER BY positive_pct DESC, n_reviews DESC, app_id) AS INTEGER) AS rank,
        app_id, name, n_reviews, positive_pct
 FROM r ORDER BY positive_pct DESC, n_reviews DESC, app_id LIMIT 10"""
+
+PRICE_VS_REVIEWS_SQL = GAMES_CTE + """,
+voted AS (SELECT * FROM games WHERE price IS NOT NULL AND positive IS NOT NULL AND negative IS NOT NULL
+          AND positive + negative > 0),
+banded AS (
+  SELECT CASE WHEN price = 0 THEN 1 WHEN price > 0 AND price < 5 THEN 2 WHEN price >= 5 AND price < 10 THEN 3
+              WHEN price >= 10 AND price < 20 THEN 4 WHEN price >= 20 AND price < 40 THEN 5
+              WHEN price >= 40 THEN 6 END AS band_no,
+         positive / (positive + negative) * 100 AS pct
+  FROM voted
+),
+s AS (SELECT band_no, count(*) AS n, avg(pct) AS m FROM banded GROUP BY 1),
+bands AS (SELECT * FROM (VALUES (1, 'free'), (2, 'under 5'), (3, '5-10'), (4, '10-20'), (5, '20-40'), (6, '40+'))
+          t(band_no, band))
+SELECT CAST(b.band_no AS INTEGER) AS band_no, b.band, CAST(coalesce(s.n, 0) AS BIGINT) AS n_games,
+       s.m AS avg_positive_pct
+FROM bands b LEFT JOIN s ON s.band_no = b.band_no"""

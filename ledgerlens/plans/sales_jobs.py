@@ -219,6 +219,14 @@ def revenue_driver_regression(spark, folder):
     return reports.revenue_driver_regression(_lines(spark, folder))
 
 
+def monthly_channel_revenue(spark, folder):
+    return reports.monthly_channel_revenue(_lines(spark, folder))
+
+
+def customer_order_frequency(spark, folder):
+    return reports.customer_order_frequency(_lines(spark, folder))
+
+
 def customer_segments(spark, folder):
     return reports.customer_segments(_lines(spark, folder))
 

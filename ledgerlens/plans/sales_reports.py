@@ -721,3 +721,56 @@ def customer_segments(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         "customer_name", "revenue", "profit_margin", "segment", "segment_size",
         "segment_mean_revenue", "segment_mean_margin",
     )
+
+
+def monthly_channel_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue per calendar month and channel (exact channel text), null dates
+    and channels left out: the trend page's channel breakdown."""
+    return (
+        lines.filter(F.col("order_date").isNotNull() & F.col("channel").isNotNull())
+        .groupBy(month_period("order_date").alias("month"), "channel")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+
+
+MONTHLY_CHANNEL_REVENUE_SQL = ANALYSIS_LINES_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, channel,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS DOUBLE) AS revenue
+FROM analysis_lines WHERE order_date IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def customer_order_frequency(lines: DataFrame) -> DataFrame:
+    """Per customer name: distinct orders, first and last order day, and the
+    mean number of days between its distinct order days (null with fewer
+    than two), to tell repeat buyers from one-off ones."""
+    day = F.to_date("order_date")
+    g = (
+        lines.filter(F.col("customer_name").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_name")
+        .agg(
+            F.count_distinct("order_number").alias("n_orders"),
+            F.min(day).alias("first_order"),
+            F.max(day).alias("last_order"),
+            F.count_distinct(day).alias("n_days"),
+        )
+    )
+    gap = F.when(
+        F.col("n_days") > 1,
+        F.datediff("last_order", "first_order").cast("double") / (F.col("n_days") - 1).cast("double"),
+    )
+    return g.select("customer_name", "n_orders", "first_order", "last_order", gap.alias("mean_days_between"))
+
+
+CUSTOMER_ORDER_FREQUENCY_SQL = ANALYSIS_LINES_CTE + """,
+g AS (
+  SELECT customer_name, count(DISTINCT order_number) AS n_orders,
+         min(CAST(order_date AS DATE)) AS first_order, max(CAST(order_date AS DATE)) AS last_order,
+         count(DISTINCT CAST(order_date AS DATE)) AS n_days
+  FROM analysis_lines WHERE customer_name IS NOT NULL AND order_date IS NOT NULL GROUP BY 1
+)
+SELECT customer_name, n_orders, first_order, last_order,
+       CASE WHEN n_days > 1 THEN CAST(date_diff('day', first_order, last_order) AS DOUBLE) / (n_days - 1) END
+         AS mean_days_between
+FROM g
+"""

@@ -72,6 +72,9 @@ CASES = {
     "games_top_categories": (games.top_categories_job, games.TOP_CATEGORIES_SQL),
     "games_most_players": (games.most_players_job, games.MOST_PLAYERS_SQL),
     "games_review_sentiment": (games.review_sentiment_job, games.REVIEW_SENTIMENT_SQL),
+    "games_price_vs_reviews": (games.price_vs_reviews_job, games.PRICE_VS_REVIEWS_SQL),
+    "monthly_channel_revenue": (sales_jobs.monthly_channel_revenue, sales_reports.MONTHLY_CHANNEL_REVENUE_SQL),
+    "customer_order_frequency": (sales_jobs.customer_order_frequency, sales_reports.CUSTOMER_ORDER_FREQUENCY_SQL),
 }
 
 _DUCKS: dict[str, object] = {}
