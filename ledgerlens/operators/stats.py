@@ -219,6 +219,8 @@ def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> Da
         return spark.createDataFrame([], "i int, x double, density double")
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     grid = [lo + i * step for i in range(points)]
+    if points > 1:
+        grid[-1] = hi
     h = std * n ** (-0.2) if std is not None else None
     if not h:
         rows = [(i, float(x), None) for i, x in enumerate(grid)]

@@ -505,15 +505,17 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
     """Group count, top-k revenue share and Herfindahl index per dimension.
 
     One scan feeds every dimension: each line is expanded into one
-    (dimension, value) row per dimension and grouped once. The top-k sums
-    reuse that grouped result through per-dimension top-k plans, and the
+    (dimension, value) row per dimension and grouped once; the grouped table
+    is stored, and the totals and per-dimension top-k plans read it. The
     index is sum(r^2) / total^2 over the groups.
     """
     dims = dims or CONCENTRATION_DIMENSIONS
     pairs = F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims
     ])
-    grouped = (
+    # Stored once: the totals and the per-dimension top-k both read it, so the
+    # lines are scanned a single time.
+    grouped = materialize(
         lines.select(F.explode(pairs).alias("p"), "revenue")
         .filter(F.col("p.value").isNotNull())
         .groupBy(F.col("p.dimension").alias("dimension"), F.col("p.value").alias("value"))
