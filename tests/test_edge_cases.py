@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import format_compact, format_currency, money_sum, release_year, owners_midpoint
 from ledgerlens.operators import cleaning, relational
