@@ -285,7 +285,7 @@ review_sentiment_job = _job(review_sentiment)
 price_vs_reviews_job = _job(price_vs_reviews)
 
 
-# Reference SQL (DuckDB) over a view named game_catalog.
+# SQL statements (DuckDB) of the measures, over a view named game_catalog.
 
 CLEAN_CATALOG_SQL = """
 SELECT app_id, name, release_date, estimated_owners, peak_ccu, required_age, price, dlc_count,

@@ -179,7 +179,7 @@ def fact_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return sales_fact(load_sales_tables(spark, folder))
 
 
-# Reference SQL (DuckDB) for the pipeline stages, over views named after the
+# SQL statements (DuckDB) of the pipeline stages, over views named after the
 # six tables. Report SQL in ``sales_reports`` starts from ANALYSIS_LINES_CTE.
 
 STATE_TABLE_SQL = """

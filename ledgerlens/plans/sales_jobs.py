@@ -231,7 +231,7 @@ def customer_segments(spark, folder):
     return reports.customer_segments(_lines(spark, folder))
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the six
+# SQL statements (DuckDB) of what the jobs above return, over views named after the six
 # source tables.
 
 STATE_HEADER_FIX_SQL = sales.STATE_TABLE_SQL

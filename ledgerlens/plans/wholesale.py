@@ -114,7 +114,7 @@ def kpi_card_job(spark, folder):
     return kpis(_fact(spark, folder))
 
 
-# Reference SQL (DuckDB) over the six source tables.
+# SQL statements (DuckDB) of the measures, over the six source tables.
 
 _LINES = sales.SALES_FACT_CTE + """,
 w AS (SELECT *, revenue - cost * order_quantity AS line_profit FROM sales_fact)"""

@@ -87,6 +87,6 @@ def _duck(folder: str):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_sql_statement(spark, data_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), _duck(data_dir), sql)
