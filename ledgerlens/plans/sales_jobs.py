@@ -40,15 +40,40 @@ def _spread_tables(spark: SparkSession, folder: str):
     return type(tables)(**d)
 
 
-def write_table_and_csv(df: DataFrame, run_dir: str) -> DataFrame:
-    """Store a table as Parquet, export it as CSV, and return the stored table."""
+YEAR_PARTITION = "order_year"
+
+
+def write_table_and_csv(df: DataFrame, run_dir: str, by_year: str | None = None) -> DataFrame:
+    """Store a table as Parquet, export it as CSV, and return the stored table.
+
+    With ``by_year`` (a date column) the Parquet table is partitioned by that
+    column's year, so readers of some years skip the other years' files (see
+    :func:`read_stored`); the returned table has the original columns.
+    """
     spark = df.sparkSession
-    df.write.parquet(f"{run_dir}/table")
-    stored = spark.read.parquet(f"{run_dir}/table")
+    if by_year:
+        df.withColumn(YEAR_PARTITION, F.year(by_year)).write.partitionBy(YEAR_PARTITION).parquet(f"{run_dir}/table")
+    else:
+        df.write.parquet(f"{run_dir}/table")
+    stored = read_stored(spark, f"{run_dir}/table")
     write_csv(stored, f"{run_dir}/csv")
     return stored
 
 
+def read_stored(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """A stored table; for a year-partitioned one, only the given years' files.
+
+    Lines without a date live in their own partition and are read only when
+    ``years`` is not given.
+    """
+    df = spark.read.parquet(path)
+    if YEAR_PARTITION not in df.columns:
+        return df
+    if years is not None:
+        df = df.filter(F.col(YEAR_PARTITION).isin(years))
+    return df.drop(YEAR_PARTITION)
+
+
 def state_header_fix(spark: SparkSession, folder: str) -> DataFrame:
     """The state sheet with its first row promoted to column labels."""
     return sales.state_table(load_sales_tables(spark, folder).state_sheet)
@@ -65,13 +90,13 @@ def joined_export(spark: SparkSession, folder: str) -> DataFrame:
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and export the 19-column sales table."""
     fact = sales.sales_fact(_spread_tables(spark, folder))
-    return write_table_and_csv(fact, new_run_dir(spark, "sales_fact"))
+    return write_table_and_csv(fact, new_run_dir(spark, "sales_fact"), by_year="order_date")
 
 
 def analysis_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and export the 21-column analysis table."""
     lines = sales.analysis_lines(sales.sales_fact(_spread_tables(spark, folder)))
-    return write_table_and_csv(lines, new_run_dir(spark, "analysis_table"))
+    return write_table_and_csv(lines, new_run_dir(spark, "analysis_table"), by_year="order_date")
 
 
 def budget_year_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from ledgerlens.plans import games, sales, sales_reports
 from ledgerlens.sources.tables import load_game_catalog, load_sales_tables
 
@@ -54,3 +56,17 @@ def test_reports_run_no_python(spark, small_dir):
                sales_reports.correlations(lines), games.top_genres(catalog), games.kpi_card(catalog)]:
         plan = plan_of(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_stored_sales_table_prunes_years(spark, small_dir):
+    from ledgerlens.plans import sales_jobs
+
+    stored = sales_jobs.analysis_table(spark, small_dir)
+    assert [c for c, _ in sales.ANALYSIS_COLUMNS] == stored.columns
+    path = stored.inputFiles()[0].split("/order_year=")[0]
+    only_2016 = sales_jobs.read_stored(spark, path, [2016])
+    plan = plan_of(only_2016)
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "2016" in plan
+    years = {r[0] for r in only_2016.select(F.year("order_date")).distinct().collect()}
+    assert years == {2016}
+    assert only_2016.count() == stored.filter(F.year("order_date") == 2016).count()
