@@ -53,16 +53,68 @@ def small_enough(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]
 
 
 def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-           broadcast: bool = False) -> DataFrame:
+           broadcast: bool = False, hot: list | None = None) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim``; both key columns are kept.
 
     A fact key that is null or finds no row keeps nulls for the dimension's
     columns; a key listed k times in the dimension repeats the fact row k
     times. ``broadcast`` hints a broadcast hash join; pass it only for a
-    dimension whose size has been checked (see :func:`small_enough`).
+    dimension whose size has been checked (see :func:`small_enough`). A
+    dimension too large to broadcast is shuffle-joined; with ``hot`` keys
+    (see :func:`hot_keys`) their rows are salted over several partitions.
     """
-    right = F.broadcast(dim) if broadcast else dim
-    return fact.join(right, fact[left_on] == right[right_on], "left")
+    if broadcast:
+        return fact.join(F.broadcast(dim), fact[left_on] == dim[right_on], "left")
+    if hot:
+        return salted_lookup(fact, dim, left_on, right_on, hot)
+    return fact.join(dim, fact[left_on] == dim[right_on], "left")
+
+
+# A key is hot when it carries at least this share of a fact table's rows.
+HOT_KEY_SHARE = 0.01
+# Sampled rows used to find hot keys, and the number of salts a hot key's rows
+# are spread over.
+HOT_KEY_SAMPLE_ROWS = 200_000
+HOT_KEY_SALTS = 32
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             sample_rows: int = HOT_KEY_SAMPLE_ROWS, n: int | None = None) -> list:
+    """Keys holding at least ``share`` of the rows, found from a sample.
+
+    ``n`` is the row count of ``fact`` when already known. The sample only
+    decides which keys are treated as hot; no row is dropped. At most
+    1 / share keys come back to the Spark driver.
+    """
+    n = fact.count() if n is None else n
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sampled = fact.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+    counts = sampled.groupBy(key).count()
+    total = max(1, int(n * fraction))
+    rows = counts.filter(F.col("count") >= F.lit(share * total)).orderBy(F.desc("count")).limit(int(1 / share)).collect()
+    return [r[key] for r in rows]
+
+
+def salted_lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
+                  hot: list, salts: int = HOT_KEY_SALTS) -> DataFrame:
+    """Left join that spreads hot keys over ``salts`` partitions.
+
+    Rows whose key is hot (or null, which matches nothing) get a salt from a
+    hash of the row, so reruns give the same salt; every other row gets salt
+    0. Only the hot keys' dimension rows are copied once per salt, so the
+    extra rows grow with the number of hot keys, not with the dimension.
+    """
+    hot_set = F.col(left_on).isin(hot) if hot else F.lit(False)
+    spread_row = hot_set | F.col(left_on).isNull()
+    row_hash = F.abs(F.xxhash64(*[F.col(c) for c in fact.columns])) % F.lit(salts)
+    salted = fact.withColumn("__salt", F.when(spread_row, row_hash).otherwise(F.lit(0)).cast("int"))
+    dim_hot = F.col(right_on).isin(hot) if hot else F.lit(False)
+    copies = F.when(dim_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    expanded = dim.withColumn("__dsalt", F.explode(copies))
+    cond = (salted[left_on] == expanded[right_on]) & (salted["__salt"] == expanded["__dsalt"])
+    return salted.join(expanded, cond, "left").drop("__salt", "__dsalt")
 
 
 def sum_by(df: DataFrame, key: str | Column, value: str, alias: str | None = None) -> DataFrame:

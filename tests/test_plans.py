@@ -70,3 +70,26 @@ def test_stored_sales_table_prunes_years(spark, small_dir):
     years = {r[0] for r in only_2016.select(F.year("order_date")).distinct().collect()}
     assert years == {2016}
     assert only_2016.count() == stored.filter(F.year("order_date") == 2016).count()
+
+
+def test_unbroadcast_lookups_salt_hot_keys_and_keep_results(spark, odd_dir):
+    from compare import assert_same_rows
+    from conftest import duck_for
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = sales.sales_fact(load_sales_tables(spark, odd_dir), max_broadcast_rows=0)
+        tree = plan_of(fact).split("\n\n")[0]
+        assert "BroadcastHashJoin" not in tree and "Generate" in tree
+        assert_same_rows(fact, duck_for(odd_dir), sales.SALES_FACT_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_hot_key_detection(spark):
+    from ledgerlens.operators import relational
+
+    rows = [(1,)] * 300 + [(i,) for i in range(2, 800)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "k long")
+    assert relational.hot_keys(df, "k", share=0.1) == [1]
