@@ -316,3 +316,21 @@ def ols_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.col("r2").alias("r_squared"),
         F.col("n").cast("bigint").alias("n_lines"),
     )
+
+
+def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> tuple[DataFrame, dict]:
+    """Rows whose value lies more than k interquartile ranges outside the quartiles.
+
+    Quartiles are exact (linear interpolation). Returns the outlying rows
+    with a ``side`` column ('low' or 'high') and the fences; values on a
+    fence are not outliers. The fences are applied as literals in a filter.
+    """
+    q = exact_quantiles(df, col, [0.25, 0.75])
+    q1, q3 = q[0.25], q[0.75]
+    if q1 is None:
+        return df.limit(0).withColumn("side", F.lit(None).cast("string")), {}
+    iqr = q3 - q1
+    fences = {"q1": q1, "q3": q3, "lower_fence": q1 - k * iqr, "upper_fence": q3 + k * iqr}
+    x = F.col(col)
+    side = F.when(x < F.lit(fences["lower_fence"]), "low").when(x > F.lit(fences["upper_fence"]), "high")
+    return df.withColumn("side", side).filter(F.col("side").isNotNull()), fences

@@ -466,21 +466,15 @@ def order_outliers(lines: DataFrame, k: float = 1.5) -> DataFrame:
     literals in a plain filter.
     """
     orders = materialize(lines.groupBy("order_number").agg(money_sum("revenue").alias("revenue")))
-    q = stats.exact_quantiles(orders, "revenue", [0.25, 0.75])
-    q1, q3 = q[0.25], q[0.75]
-    spark = lines.sparkSession
-    if q1 is None:
-        return spark.createDataFrame(
+    flagged, fences = stats.iqr_outliers(orders, "revenue", k)
+    if not fences:
+        return lines.sparkSession.createDataFrame(
             [], "order_number string, revenue double, side string, q1 double, q3 double, "
                 "lower_fence double, upper_fence double"
         )
-    iqr = q3 - q1
-    lower, upper = q1 - k * iqr, q3 + k * iqr
-    side = F.when(F.col("revenue") < F.lit(lower), "low").when(F.col("revenue") > F.lit(upper), "high")
-    return orders.withColumn("side", side).filter(F.col("side").isNotNull()).select(
+    return flagged.select(
         "order_number", "revenue", "side",
-        F.lit(q1).alias("q1"), F.lit(q3).alias("q3"),
-        F.lit(lower).alias("lower_fence"), F.lit(upper).alias("upper_fence"),
+        *[F.lit(fences[c]).cast("double").alias(c) for c in ["q1", "q3", "lower_fence", "upper_fence"]],
     )
 
 

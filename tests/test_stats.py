@@ -110,3 +110,12 @@ def test_ols_matches_least_squares(spark):
 def test_ols_singular_design_gives_null(spark):
     df = spark.createDataFrame([(float(i), float(i), 2.0 * i) for i in range(10)], "y double, q double, p double")
     assert all(r["coefficient"] is None for r in stats.ols_fit(df, "y", "q", "p").collect())
+
+
+def test_iqr_outliers(spark):
+    values = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 100.0, -50.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    out, fences = stats.iqr_outliers(df, "v")
+    q1, q3 = np.quantile([v for v in values if v is not None], [0.25, 0.75])
+    assert fences["q1"] == pytest.approx(q1) and fences["upper_fence"] == pytest.approx(q3 + 1.5 * (q3 - q1))
+    assert sorted((r["v"], r["side"]) for r in out.collect()) == [(-50.0, "low"), (100.0, "high")]
