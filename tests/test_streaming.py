@@ -29,8 +29,8 @@ def land_in_parts(lines, landing: str, parts: int, which: range) -> None:
         lines.filter(cond).coalesce(1).write.parquet(f"{landing}/part-{i:02d}")
 
 
-def test_incremental_merge_survives_restart(spark, small_dir):
-    tables = load_sales_tables(spark, small_dir)
+def test_incremental_merge_survives_restart(spark, data_dir):
+    tables = load_sales_tables(spark, data_dir)
     base = tempfile.mkdtemp(prefix="merge-")
     landing, table, ck = f"{base}/landing", f"{base}/table", f"{base}/ck"
     land_in_parts(tables.order_lines, landing, 4, range(0, 2))
@@ -41,11 +41,11 @@ def test_incremental_merge_survives_restart(spark, small_dir):
     line_stream.merge_sales_fact(tables, landing, table, ck)
     stored = line_stream.read_sales_fact(spark, table)
     assert 0 < first < stored.count()
-    assert_same_rows(stored, duck_for(small_dir), sales.SALES_FACT_SQL)
+    assert_same_rows(stored, duck_for(data_dir), sales.SALES_FACT_SQL)
 
 
-def test_streaming_monthly_revenue_counts_late_lines_once(spark, small_dir):
-    tables = load_sales_tables(spark, small_dir)
+def test_streaming_monthly_revenue_counts_late_lines_once(spark, data_dir):
+    tables = load_sales_tables(spark, data_dir)
     base = tempfile.mkdtemp(prefix="monthly-")
     landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
     land_in_parts(tables.order_lines, landing, 3, range(0, 1))
@@ -54,13 +54,13 @@ def test_streaming_monthly_revenue_counts_late_lines_once(spark, small_dir):
     line_stream.stream_monthly_revenue(tables, landing, out, ck)
     line_stream.stream_monthly_revenue(tables, landing, out, ck)
     result = line_stream.read_monthly_revenue(spark, out)
-    assert_same_rows(result, duck_for(small_dir), sales_reports.MONTHLY_REVENUE_SQL)
+    assert_same_rows(result, duck_for(data_dir), sales_reports.MONTHLY_REVENUE_SQL)
 
 
-def test_game_stream_ingest_matches_batch(spark, small_dir):
+def test_game_stream_ingest_matches_batch(spark, data_dir):
     base = tempfile.mkdtemp(prefix="games-")
     landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
-    files = load_game_csv_files(spark, small_dir).collect()
+    files = load_game_csv_files(spark, data_dir).collect()
     half = len(files) // 2
     _land(files[:half], landing)
     game_stream.ingest_stream(spark, landing, out, ck)
@@ -69,7 +69,7 @@ def test_game_stream_ingest_matches_batch(spark, small_dir):
     game_stream.ingest_stream(spark, landing, out, ck)
     streamed = game_stream.read_ingested(spark, out)
     batch_dir = f"{base}/batch"
-    game_csv.write_ingest(game_csv.typed_records(game_csv.parse_records(load_game_csv_files(spark, small_dir))), batch_dir)
+    game_csv.write_ingest(game_csv.typed_records(game_csv.parse_records(load_game_csv_files(spark, data_dir))), batch_dir)
     batch = game_csv.read_valid(spark, batch_dir)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
