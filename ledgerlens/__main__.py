@@ -32,6 +32,7 @@ JOBS = {
     "sales.monthly_revenue": sales_jobs.monthly_revenue,
     "sales.monthly_channel_revenue": sales_jobs.monthly_channel_revenue,
     "sales.seasonality": sales_jobs.seasonality,
+    "sales.channel_seasonality": sales_jobs.channel_seasonality,
     "sales.yearly_growth": sales_jobs.yearly_revenue_growth,
     "sales.top_products": sales_jobs.top_products,
     "sales.top_products_profit": sales_jobs.top_products_profit,
@@ -78,6 +79,7 @@ JOBS = {
     "games.top_genres": games.top_genres_job,
     "games.top_categories": games.top_categories_job,
     "games.most_players": games.most_players_job,
+    "games.developer_leaderboard": games.developer_leaderboard_job,
     "games.review_sentiment": games.review_sentiment_job,
     "games.ingest_csv_exports": game_csv.ingest_job,
 }

@@ -219,6 +219,28 @@ def top_categories(catalog: DataFrame, k: int = 10) -> DataFrame:
     return _top_labels(catalog, "categories", "category", k)
 
 
+def developer_leaderboard(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """Developers ranked by games released, then total estimated owners.
+
+    Every developer listed on a game (comma-separated) is credited with it
+    once. positive_pct is the share of positive votes over all of the
+    developer's games (vote-weighted), null without votes.
+    """
+    g = games(catalog, ["developers", "estimated_owners", "positive", "negative"]).filter(
+        F.col("developers").isNotNull()
+    )
+    credited = g.select(
+        F.explode(split_list("developers", "Unknown")).alias("developer"),
+        owners_midpoint("estimated_owners").alias("owners"), "positive", "negative",
+    )
+    per_dev = credited.groupBy("developer").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.coalesce(F.sum("owners"), F.lit(0.0)).alias("total_owners"),
+        percent(F.sum("positive"), F.sum(F.col("positive") + F.col("negative"))).alias("positive_pct"),
+    )
+    return ranked(per_dev, [("n_games", True), ("total_owners", True), ("developer", False)], k)
+
+
 def most_players(catalog: DataFrame, k: int = 10) -> DataFrame:
     g = games(catalog, ["name", "peak_ccu"]).filter(F.col("peak_ccu").isNotNull())
     return ranked(g, [("peak_ccu", True), ("app_id", False)], k).select("rank", "app_id", "name", "peak_ccu")
@@ -283,6 +305,7 @@ top_categories_job = _job(top_categories)
 most_players_job = _job(most_players)
 review_sentiment_job = _job(review_sentiment)
 price_vs_reviews_job = _job(price_vs_reviews)
+developer_leaderboard_job = _job(developer_leaderboard)
 
 
 # SQL statements (DuckDB) of the measures, over a view named game_catalog.
@@ -441,3 +464,19 @@ bands AS (SELECT * FROM (VALUES (1, 'free'), (2, 'under 5'), (3, '5-10'), (4, '1
 SELECT CAST(b.band_no AS INTEGER) AS band_no, b.band, CAST(coalesce(s.n, 0) AS BIGINT) AS n_games,
        s.m AS avg_positive_pct
 FROM bands b LEFT JOIN s ON s.band_no = b.band_no"""
+
+DEVELOPER_LEADERBOARD_SQL = GAMES_CTE + """,
+credited AS (
+  SELECT DISTINCT app_id, trim(item, ' \t\n\r') AS developer, owners, positive, negative
+  FROM owners, unnest(string_split(developers, ',')) t(item)
+  WHERE developers IS NOT NULL
+),
+kept AS (SELECT * FROM credited WHERE developer <> '' AND developer <> 'Unknown'),
+per_dev AS (
+  SELECT developer, count(*) AS n_games, coalesce(sum(owners), 0) AS total_owners,
+         sum(positive) / nullif(sum(positive + negative), 0) * 100 AS positive_pct
+  FROM kept GROUP BY developer
+)
+SELECT CAST(row_number() OVER (ORDER BY n_games DESC, total_owners DESC, developer) AS INTEGER) AS rank,
+       developer, n_games, total_owners, positive_pct
+FROM per_dev ORDER BY n_games DESC, total_owners DESC, developer LIMIT 10"""

@@ -248,6 +248,10 @@ def monthly_channel_revenue(spark, folder):
     return reports.monthly_channel_revenue(_lines(spark, folder))
 
 
+def channel_seasonality(spark, folder):
+    return reports.channel_seasonality(_lines(spark, folder))
+
+
 def customer_order_frequency(spark, folder):
     return reports.customer_order_frequency(_lines(spark, folder))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import (
     MONTH_NAMES, count_sum, format_compact, format_currency, in_years, money_sum,
-    money_total, month_period, percent, round_even,
+    money_total, month_name, month_period, percent, round_even,
 )
 from ledgerlens.operators import stats
 from ledgerlens.operators.relational import ranked, with_share
@@ -770,3 +770,27 @@ SELECT customer_name, n_orders, first_order, last_order,
          AS mean_days_between
 FROM g
 """
+
+
+def channel_seasonality(lines: DataFrame, lo: int = 2014, hi: int = 2017) -> DataFrame:
+    """Revenue per channel and month of the year, pooled over years lo..hi.
+
+    One row per (channel, month) with at least one line; shows whether the
+    channels peak in different months.
+    """
+    return (
+        lines.filter(in_years("order_date", lo, hi) & F.col("channel").isNotNull())
+        .groupBy("channel", F.month("order_date").alias("month_no"))
+        .agg(money_sum("revenue").alias("revenue"))
+        .select("channel", "month_no", month_name(F.make_date(F.lit(2000), "month_no", F.lit(1))).alias("month_name"),
+                "revenue")
+    )
+
+
+CHANNEL_SEASONALITY_SQL = ANALYSIS_LINES_CTE + """
+SELECT channel, CAST(month(order_date) AS INTEGER) AS month_no, monthname(order_date) AS month_name,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS DOUBLE) AS revenue
+FROM analysis_lines
+WHERE order_date >= TIMESTAMP '2014-01-01' AND order_date < TIMESTAMP '2018-01-01' AND channel IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -75,6 +75,8 @@ CASES = {
     "games_price_vs_reviews": (games.price_vs_reviews_job, games.PRICE_VS_REVIEWS_SQL),
     "monthly_channel_revenue": (sales_jobs.monthly_channel_revenue, sales_reports.MONTHLY_CHANNEL_REVENUE_SQL),
     "customer_order_frequency": (sales_jobs.customer_order_frequency, sales_reports.CUSTOMER_ORDER_FREQUENCY_SQL),
+    "channel_seasonality": (sales_jobs.channel_seasonality, sales_reports.CHANNEL_SEASONALITY_SQL),
+    "games_developer_leaderboard": (games.developer_leaderboard_job, games.DEVELOPER_LEADERBOARD_SQL),
 }
 
 _DUCKS: dict[str, object] = {}
