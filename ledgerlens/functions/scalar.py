@@ -32,8 +32,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def money_total(c: str | Column) -> Column:
-    """Exact decimal sum of a money column; nulls skipped, 0 when all are null."""
-    exact = F.sum(col_of(c).cast(MONEY_SUM_TYPE))
+    """Exact decimal sum of a money column; nulls skipped, 0 when all are null.
+
+    A value with no decimal form (NaN, infinity) counts as missing.
+    """
+    exact = F.sum(col_of(c).try_cast(MONEY_SUM_TYPE))
     return F.coalesce(exact, F.lit(0).cast(MONEY_SUM_TYPE))
 
 

@@ -142,6 +142,9 @@ def test_money_sum_is_exact_and_zero_when_all_null(spark):
     assert df.agg(money_sum("x")).first()[0] == 0.3
     empty = spark.createDataFrame([(None,)], "x double")
     assert empty.agg(money_sum("x")).first()[0] == 0.0
+    # Made-up values without a decimal form: skipped like missing ones.
+    odd = spark.createDataFrame([(float("nan"),), (1.25,), (float("inf"),)], "x double")
+    assert odd.agg(money_sum("x")).first()[0] == 1.25
 
 
 def test_seasonality_reports_month_without_lines_as_null(spark):
