@@ -265,20 +265,20 @@ def catalog_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the catalog, store it as Parquet and export it as CSV."""
     from ledgerlens.plans.sales_jobs import write_table_and_csv
 
-    cleaned = clean_catalog(load_game_catalog(spark, folder))
+    cleaned = clean_catalog(load_game_catalog(spark, folder, infer=True))
     return write_table_and_csv(cleaned, new_run_dir(spark, "game_catalog"))
 
 
 def header_shift_job(spark, folder):
-    return literal_header_shift(clean_catalog(load_game_catalog(spark, folder)))
+    return literal_header_shift(clean_catalog(load_game_catalog(spark, folder, infer=True)))
 
 
 def missing_report_job(spark, folder):
-    return profiling.missing_report(profiled_catalog(load_game_catalog(spark, folder)))
+    return profiling.missing_report(profiled_catalog(load_game_catalog(spark, folder, infer=True)))
 
 
 def missing_summary_job(spark, folder):
-    return profiling.missing_summary(profiled_catalog(load_game_catalog(spark, folder)))
+    return profiling.missing_summary(profiled_catalog(load_game_catalog(spark, folder, infer=True)))
 
 
 def _job(fn):

@@ -76,7 +76,7 @@ def read_stored(spark: SparkSession, path: str, years: list[int] | None = None)
 
 def state_header_fix(spark: SparkSession, folder: str) -> DataFrame:
     """The state sheet with its first row promoted to column labels."""
-    return sales.state_table(load_sales_tables(spark, folder).state_sheet)
+    return sales.state_table(load_sales_tables(spark, folder, infer=True).state_sheet)
 
 
 def joined_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def budget_year_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of each workbook sheet as loaded."""
-    shp = profiling.shape(load_sales_tables(spark, folder).as_dict())
+    shp = profiling.shape(load_sales_tables(spark, folder, infer=True).as_dict())
     return shp.select("table_name", F.col("n_rows").cast("bigint"), F.col("n_cols").cast("int"))
 
 
@@ -120,7 +120,7 @@ def column_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts per column of the budget sheet and of the sales table."""
-    tables = load_sales_tables(spark, folder)
+    tables = load_sales_tables(spark, folder, infer=True)
     parts = [
         profiling.null_counts(tables.product_budgets).select(F.lit("product_budgets").alias("table_name"), "column_name", "n_null"),
         profiling.null_counts(sales.sales_fact(tables)).select(F.lit("sales_fact").alias("table_name"), "column_name", "n_null"),

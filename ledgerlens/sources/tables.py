@@ -21,8 +21,45 @@ SALES_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Expected columns of each source table. Reading with a declared schema
+# skips schema inference (a footer read per table on the Spark driver) and
+# fails fast when a source changes shape.
+SCHEMAS = {
+    "order_lines": (
+        "order_number string, order_date timestamp_ntz, customer_name_index bigint, channel string, "
+        "warehouse_code string, delivery_region_index bigint, product_description_index bigint, "
+        "order_quantity bigint, unit_price double, line_total double, total_unit_cost double, "
+        "loaded_at timestamp_ntz"
+    ),
+    "customers": "customer_index bigint, customer_names string",
+    "products": "product_index bigint, product_name string",
+    "delivery_regions": (
+        "id bigint, name string, county string, state_code string, state string, type string, "
+        "latitude double, longitude double, water_area bigint"
+    ),
+    "state_sheet": "row_no bigint, column_1 string, column_2 string, column_3 string",
+    "product_budgets": "product_name string, budget_2017 double",
+    "game_catalog": (
+        "app_id bigint, name string, release_date string, estimated_owners string, peak_ccu bigint, "
+        "required_age bigint, price double, dlc_count bigint, about_the_game string, "
+        "supported_languages string, full_audio_languages string, reviews string, header_image string, "
+        "website string, support_url string, support_email string, windows boolean, mac boolean, "
+        "linux boolean, metacritic_score bigint, metacritic_url string, user_score bigint, positive bigint, "
+        "negative bigint, score_rank double, achievements bigint, recommendations bigint, notes string, "
+        "average_playtime_forever bigint, average_playtime_two_weeks bigint, median_playtime_forever bigint, "
+        "median_playtime_two_weeks bigint, developers string, publishers string, categories string, "
+        "genres string, tags string, screenshots string, movies string"
+    ),
+    "game_csv_files": "path string, content string",
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, infer: bool = False) -> DataFrame:
+    """One source table; with its declared schema unless ``infer`` is set."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if infer or name not in SCHEMAS:
+        return spark.read.parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -40,12 +77,13 @@ class SalesTables:
         return {name: getattr(self, name) for name in SALES_TABLES}
 
 
-def load_sales_tables(spark: SparkSession, folder: str) -> SalesTables:
-    return SalesTables(**{name: read_table(spark, folder, name) for name in SALES_TABLES})
+def load_sales_tables(spark: SparkSession, folder: str, infer: bool = False) -> SalesTables:
+    """The six sheets; ``infer`` reads the columns as stored instead of as declared."""
+    return SalesTables(**{name: read_table(spark, folder, name, infer) for name in SALES_TABLES})
 
 
-def load_game_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "game_catalog")
+def load_game_catalog(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
+    return read_table(spark, folder, "game_catalog", infer)
 
 
 def load_game_csv_files(spark: SparkSession, folder: str) -> DataFrame:
