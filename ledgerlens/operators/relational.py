@@ -3,8 +3,9 @@
 Joins are left lookups from a large fact table into dimension tables. A
 dimension is broadcast only after a bounded count proves it small (the count
 stops once it passes the limit, so the check is cheap even on a huge
-dimension); otherwise Spark shuffles both sides, and adaptive execution splits
-partitions that a hot key makes too large.
+dimension); otherwise Spark shuffles both sides, and the rows of hot keys (and
+null keys) are salted over several partitions so no single task receives a
+hot key's rows whole.
 """
 
 from __future__ import annotations

@@ -14,7 +14,8 @@ Stages, each a lazy DataFrame:
    line profit and profit margin (21 columns). Every sales report reads it.
 
 The dimension tables are broadcast when a bounded count proves them small;
-otherwise the joins shuffle and adaptive execution splits hot keys. Filters
+otherwise the joins shuffle, with the lines' hot keys (found from a sample of
+the key columns) salted over several partitions. Filters
 on ``order_date`` compare the raw column with timestamps, so they reach the
 Parquet scan of the order lines through the left joins.
 """
