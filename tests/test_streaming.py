@@ -83,3 +83,34 @@ def _land(rows, landing: str) -> None:
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "w", encoding="utf-8", newline="") as f:
             f.write(r["content"])
+
+
+def test_game_stream_replays_a_failed_batch_once(spark, small_dir, monkeypatch):
+    base = tempfile.mkdtemp(prefix="games-crash-")
+    landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
+    files = load_game_csv_files(spark, small_dir).collect()
+    _land(files, landing)
+    real_write = game_csv.write_ingest
+    calls = {"n": 0}
+
+    def write_then_fail(typed, out_dir, mode="errorifexists"):
+        # The first batch writes its rows, then the job dies before committing.
+        real_write(typed, out_dir, mode)
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up crash after the write")
+
+    monkeypatch.setattr(game_csv, "write_ingest", write_then_fail)
+    try:
+        game_stream.ingest_stream(spark, landing, out, ck)
+    except Exception:
+        pass
+    monkeypatch.setattr(game_csv, "write_ingest", real_write)
+    game_stream.ingest_stream(spark, landing, out, ck)
+    streamed = game_stream.read_ingested(spark, out)
+    batch_dir = f"{base}/batch"
+    game_csv.write_ingest(game_csv.typed_records(game_csv.parse_records(load_game_csv_files(spark, small_dir))), batch_dir)
+    batch = game_csv.read_valid(spark, batch_dir)
+    assert calls["n"] == 1
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
