@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.scalar import money_sum
 from ledgerlens.session import conf_int, materialize, shared_dir
 
 # Largest dimension, in rows, that a lookup broadcasts. Session setting
@@ -30,6 +31,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return conf_int(spark, BROADCAST_CONF, DEFAULT_BROADCAST_MAX_ROWS)
 
 
+# Answers of earlier size checks: (plan hash, input files, limit) -> small.
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
@@ -120,8 +122,6 @@ def salted_lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
 
 def sum_by(df: DataFrame, key: str | Column, value: str, alias: str | None = None) -> DataFrame:
     """Grouped sum of a money column, null keys left out."""
-    from ledgerlens.functions.scalar import money_sum
-
     k = F.col(key) if isinstance(key, str) else key
     return df.filter(k.isNotNull()).groupBy(k).agg(money_sum(value).alias(alias or value))
 

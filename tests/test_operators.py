@@ -96,3 +96,13 @@ def test_clean_and_move(spark):
     assert out.columns == ["appid", "peak_ccu", "name"]
     with pytest.raises(KeyError):
         cleaning.keep_columns(out, ["missing"])
+
+
+def test_sum_and_mean_by_skip_null_keys(spark):
+    df = spark.createDataFrame([("a", 1.5), ("a", None), ("b", None), (None, 9.0), ("a", 2.25)], "k string, v double")
+    sums = {r["k"]: r["v"] for r in relational.sum_by(df, "k", "v").collect()}
+    assert sums == {"a": 3.75, "b": 0.0}
+    means = {r["k"]: r["m"] for r in relational.mean_by(df, "k", "v", "m").collect()}
+    assert means == {"a": 1.875, "b": None}
+    by_expr = {r[0]: r[1] for r in relational.sum_by(df, F.upper("k").alias("K"), "v").collect()}
+    assert by_expr == {"A": 3.75, "B": 0.0}
