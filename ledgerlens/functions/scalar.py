@@ -45,6 +45,11 @@ def money_sum(c: str | Column) -> Column:
     return money_total(c).cast("double")
 
 
+def money_mean(c: str | Column) -> Column:
+    """Mean of a money column over its non-null values, computed exactly; null if none."""
+    return F.avg(col_of(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+
+
 def count_sum(c: str | Column) -> Column:
     """Sum of an integer column; nulls skipped, 0 when every value is null."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast("bigint")

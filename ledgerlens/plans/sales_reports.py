@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import (
-    MONTH_NAMES, count_sum, format_compact, format_currency, in_years, money_sum,
+    MONTH_NAMES, count_sum, format_compact, format_currency, in_years, money_mean, money_sum,
     money_total, month_name, month_period, percent, round_even,
 )
 from ledgerlens.operators import stats
@@ -372,13 +372,13 @@ def top_products_profit(lines: DataFrame, k: int = 10) -> DataFrame:
     g = (
         lines.filter(F.col("product_name").isNotNull())
         .groupBy("product_name")
-        .agg(F.avg("profit").alias("avg_profit"))
+        .agg(money_mean("profit").alias("avg_profit"))
     )
     return ranked(g, [("avg_profit", True), ("product_name", False)], k)
 
 
 TOP_PRODUCTS_PROFIT_SQL = ANALYSIS_LINES_CTE + """,
-g AS (SELECT product_name, avg(profit) AS avg_profit FROM analysis_lines
+g AS (SELECT product_name, CAST(avg(CAST(profit AS DECIMAL(38,10))) AS DOUBLE) AS avg_profit FROM analysis_lines
       WHERE product_name IS NOT NULL GROUP BY product_name)
 SELECT CAST(row_number() OVER (ORDER BY avg_profit DESC NULLS LAST, product_name) AS INTEGER) AS rank,
        product_name, avg_profit
@@ -494,6 +494,9 @@ WHERE o.revenue < f.lower_fence OR o.revenue > f.upper_fence
 
 CONCENTRATION_DIMENSIONS = ["customer_name", "product_name", "state_code", "channel"]
 
+# Exact type for sums of squared revenues (up to 10^16 per group).
+SQUARE_SUM_TYPE = "decimal(38,4)"
+
 
 def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10) -> DataFrame:
     """Group count, top-k revenue share and Herfindahl index per dimension.
@@ -518,7 +521,9 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
     totals = grouped.groupBy("dimension").agg(
         F.count(F.lit(1)).alias("n_groups"),
         F.sum("rev").alias("total"),
-        F.sum(F.pow(F.col("rev").cast("double"), 2)).alias("sum_sq"),
+        # Squares summed as exact decimals too, so the index does not depend
+        # on the order the groups are added in.
+        F.sum((F.col("rev") * F.col("rev")).cast(SQUARE_SUM_TYPE)).alias("sum_sq"),
     )
     tops = None
     for d in dims:
@@ -536,7 +541,7 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
         "dimension",
         F.col("n_groups").cast("bigint").alias("n_groups"),
         F.when(total != 0, F.col("top").cast("double") / total * 100).alias("top_ten_share_pct"),
-        F.when(total != 0, F.col("sum_sq") / (total * total)).alias("hhi"),
+        F.when(total != 0, F.col("sum_sq").cast("double") / (total * total)).alias("hhi"),
     )
 
 
