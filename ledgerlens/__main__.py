@@ -96,6 +96,7 @@ def run(spark: SparkSession, job: str, tables: str, output: str, fmt: str = "par
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: list the jobs, or run one and report the rows written."""
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="JOB")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
@@ -104,7 +105,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        width = max(map(len, JOBS))
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}".rstrip())
         return 0
     if not (args.tables and args.output):
         parser.error("JOB needs TABLES_FOLDER and OUTPUT_FOLDER")

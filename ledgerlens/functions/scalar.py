@@ -28,6 +28,7 @@ MONTH_ABBREVIATIONS = [
 
 
 def col_of(c: str | Column) -> Column:
+    """A Column for a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -82,6 +83,7 @@ def to_datetime(c: str | Column, fmt: str | None = None) -> Column:
 
 
 def year_of(c: str | Column) -> Column:
+    """Calendar year of a date or timestamp."""
     return F.year(col_of(c))
 
 
@@ -96,6 +98,7 @@ def month_name(c: str | Column) -> Column:
 
 
 def year_start(year: int) -> Column:
+    """Midnight of 1 January of a year, as a timestamp without time zone."""
     return F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
 
 

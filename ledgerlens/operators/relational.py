@@ -28,6 +28,7 @@ SINGLE_TASK_MAX_ROWS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """Largest lookup table, in rows, that this session broadcasts."""
     return conf_int(spark, BROADCAST_CONF, DEFAULT_BROADCAST_MAX_ROWS)
 
 

@@ -86,10 +86,12 @@ def games(catalog: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def total_games(catalog: DataFrame) -> DataFrame:
+    """Number of distinct games (app ids) in the catalog."""
     return catalog.agg(F.count_distinct("app_id").alias("total_games"))
 
 
 def total_owners(catalog: DataFrame) -> DataFrame:
+    """Sum over games of the owner-range midpoints; 0 when no game has a range."""
     g = games(catalog, ["estimated_owners"])
     return g.agg(F.coalesce(F.sum(owners_midpoint("estimated_owners")), F.lit(0.0)).alias("total_owners"))
 
@@ -103,10 +105,12 @@ def _free_pct() -> F.Column:
 
 
 def avg_price(catalog: DataFrame) -> DataFrame:
+    """Mean list price of the games, free games included; null when no game has a price."""
     return games(catalog, ["price"]).agg(_avg_price().alias("avg_price"))
 
 
 def free_pct(catalog: DataFrame) -> DataFrame:
+    """Percentage of games whose price is 0; games without a price count in the denominator."""
     return games(catalog, ["price"]).agg(_free_pct().alias("free_pct"))
 
 
@@ -127,16 +131,19 @@ def _by_year(catalog: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def released_per_year(catalog: DataFrame) -> DataFrame:
+    """Games per release year (games without a readable year left out)."""
     return _by_year(catalog, []).groupBy("release_year").agg(F.count(F.lit(1)).alias("n_games"))
 
 
 def owners_by_year(catalog: DataFrame) -> DataFrame:
+    """Mean owner-range midpoint of the games released in each year."""
     return _by_year(catalog, ["estimated_owners"]).groupBy("release_year").agg(
         F.avg(owners_midpoint("estimated_owners")).alias("avg_owners")
     )
 
 
 def playtime_by_year(catalog: DataFrame) -> DataFrame:
+    """Mean average playtime (minutes) of the games released in each year."""
     return _by_year(catalog, ["average_playtime_forever"]).groupBy("release_year").agg(
         F.avg(F.col("average_playtime_forever").cast("double")).alias("avg_playtime")
     )
@@ -212,10 +219,12 @@ def _top_labels(catalog: DataFrame, source: str, label: str, k: int) -> DataFram
 
 
 def top_genres(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The k genres carried by the most games, each game counted once per genre."""
     return _top_labels(catalog, "genres", "genre", k)
 
 
 def top_categories(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The k store categories carried by the most games."""
     return _top_labels(catalog, "categories", "category", k)
 
 
@@ -242,6 +251,7 @@ def developer_leaderboard(catalog: DataFrame, k: int = 10) -> DataFrame:
 
 
 def most_players(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The k games with the highest peak concurrent players."""
     g = games(catalog, ["name", "peak_ccu"]).filter(F.col("peak_ccu").isNotNull())
     return ranked(g, [("peak_ccu", True), ("app_id", False)], k).select("rank", "app_id", "name", "peak_ccu")
 
@@ -270,14 +280,17 @@ def catalog_clean_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_shift_job(spark, folder):
+    """The cleaned catalog with the literal one-place header shift applied."""
     return literal_header_shift(clean_catalog(load_game_catalog(spark, folder, infer=True)))
 
 
 def missing_report_job(spark, folder):
+    """Columns of the catalog (unused ones dropped) with missing values, most first."""
     return profiling.missing_report(profiled_catalog(load_game_catalog(spark, folder, infer=True)))
 
 
 def missing_summary_job(spark, folder):
+    """Total rows and number of columns with missing values in the catalog."""
     return profiling.missing_summary(profiled_catalog(load_game_catalog(spark, folder, infer=True)))
 
 

@@ -58,6 +58,7 @@ ANALYSIS_COLUMNS = FACT_COLUMNS + [("profit", "double"), ("profit_margin", "doub
 
 
 def ddl(columns: list[tuple[str, str]]) -> str:
+    """A DDL schema string for (name, type) pairs."""
     return ", ".join(f"`{n}` {t}" for n, t in columns)
 
 
@@ -201,12 +202,14 @@ def budget_year_lines(fact: DataFrame, year: int = BUDGET_YEAR) -> DataFrame:
 
 
 def analysis_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis lines built from the six tables in a folder."""
     from ledgerlens.sources.tables import load_sales_tables
 
     return analysis_lines(sales_fact(load_sales_tables(spark, folder)))
 
 
 def fact_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table built from the six tables in a folder."""
     from ledgerlens.sources.tables import load_sales_tables
 
     return sales_fact(load_sales_tables(spark, folder))

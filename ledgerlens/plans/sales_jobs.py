@@ -128,136 +128,51 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def monthly_revenue(spark, folder):
-    return reports.monthly_revenue(_lines(spark, folder))
-
-
-def seasonality(spark, folder):
-    return reports.seasonality(_lines(spark, folder))
-
-
-def top_products(spark, folder):
-    return reports.top_products(_lines(spark, folder))
-
-
-def channel_mix(spark, folder):
-    return reports.channel_mix(_lines(spark, folder))
-
-
-def order_aov(spark, folder):
-    return reports.order_aov(_lines(spark, folder))
-
-
-def aov_histogram(spark, folder):
-    return reports.aov_histogram(_lines(spark, folder))
-
-
-def aov_density(spark, folder):
-    return reports.aov_density(_lines(spark, folder))
-
-
-def aov_stats(spark, folder):
-    return reports.aov_stats(_lines(spark, folder))
-
-
-def mean_aov(spark, folder):
-    return reports.mean_aov(_lines(spark, folder))
-
-
-def top_states_revenue(spark, folder):
-    return reports.top_states_revenue(_lines(spark, folder))
-
-
-def top_states_orders(spark, folder):
-    return reports.top_states_orders(_lines(spark, folder))
-
-
-def bottom_states_revenue(spark, folder):
-    return reports.bottom_states_revenue(_lines(spark, folder))
-
-
-def bottom_states_orders(spark, folder):
-    return reports.bottom_states_orders(_lines(spark, folder))
-
-
-def state_orders_approx(spark, folder):
-    return reports.state_orders_approx(_lines(spark, folder))
-
-
-def channel_margin(spark, folder):
-    return reports.channel_margin(_lines(spark, folder))
-
-
-def region_revenue(spark, folder):
-    return reports.region_revenue(_lines(spark, folder))
-
-
-def top_products_profit(spark, folder):
-    return reports.top_products_profit(_lines(spark, folder))
-
-
-def customer_revenue_margin(spark, folder):
-    return reports.customer_revenue_margin(_lines(spark, folder))
-
-
-def correlations(spark, folder):
-    return reports.correlations(_lines(spark, folder))
-
-
-def budget_vs_actual(spark, folder):
-    return reports.budget_vs_actual(_lines(spark, folder))
-
-
-def order_outliers(spark, folder):
-    return reports.order_outliers(_lines(spark, folder))
-
-
-def concentration(spark, folder):
-    return reports.concentration(_lines(spark, folder))
-
-
-def product_warehouse(spark, folder):
-    return reports.product_warehouse(_lines(spark, folder))
-
-
-def geo_customers(spark, folder):
-    return reports.geo_customers(_lines(spark, folder))
-
-
-def aov_quantiles_approx(spark, folder):
-    return reports.aov_quantiles_approx(_lines(spark, folder))
-
-
-def yearly_revenue_growth(spark, folder):
-    return reports.yearly_revenue_growth(_lines(spark, folder))
-
-
-def years_present(spark, folder):
-    return reports.years_present(_lines(spark, folder))
-
-
-def fact_preview(spark, folder):
-    return reports.fact_preview(_lines(spark, folder))
-
-
-def revenue_driver_regression(spark, folder):
-    return reports.revenue_driver_regression(_lines(spark, folder))
-
-
-def monthly_channel_revenue(spark, folder):
-    return reports.monthly_channel_revenue(_lines(spark, folder))
-
-
-def channel_seasonality(spark, folder):
-    return reports.channel_seasonality(_lines(spark, folder))
-
-
-def customer_order_frequency(spark, folder):
-    return reports.customer_order_frequency(_lines(spark, folder))
-
-
-def customer_segments(spark, folder):
-    return reports.customer_segments(_lines(spark, folder))
+def _report_job(report):
+    """A job running one report over the analysis lines built from a folder."""
+
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return report(_lines(spark, folder))
+
+    run.__name__ = report.__name__
+    run.__qualname__ = report.__name__
+    run.__doc__ = report.__doc__
+    return run
+
+
+monthly_revenue = _report_job(reports.monthly_revenue)
+seasonality = _report_job(reports.seasonality)
+top_products = _report_job(reports.top_products)
+channel_mix = _report_job(reports.channel_mix)
+order_aov = _report_job(reports.order_aov)
+aov_histogram = _report_job(reports.aov_histogram)
+aov_density = _report_job(reports.aov_density)
+aov_stats = _report_job(reports.aov_stats)
+mean_aov = _report_job(reports.mean_aov)
+top_states_revenue = _report_job(reports.top_states_revenue)
+top_states_orders = _report_job(reports.top_states_orders)
+bottom_states_revenue = _report_job(reports.bottom_states_revenue)
+bottom_states_orders = _report_job(reports.bottom_states_orders)
+state_orders_approx = _report_job(reports.state_orders_approx)
+channel_margin = _report_job(reports.channel_margin)
+region_revenue = _report_job(reports.region_revenue)
+top_products_profit = _report_job(reports.top_products_profit)
+customer_revenue_margin = _report_job(reports.customer_revenue_margin)
+correlations = _report_job(reports.correlations)
+budget_vs_actual = _report_job(reports.budget_vs_actual)
+order_outliers = _report_job(reports.order_outliers)
+concentration = _report_job(reports.concentration)
+product_warehouse = _report_job(reports.product_warehouse)
+geo_customers = _report_job(reports.geo_customers)
+aov_quantiles_approx = _report_job(reports.aov_quantiles_approx)
+yearly_revenue_growth = _report_job(reports.yearly_revenue_growth)
+years_present = _report_job(reports.years_present)
+fact_preview = _report_job(reports.fact_preview)
+revenue_driver_regression = _report_job(reports.revenue_driver_regression)
+monthly_channel_revenue = _report_job(reports.monthly_channel_revenue)
+channel_seasonality = _report_job(reports.channel_seasonality)
+customer_order_frequency = _report_job(reports.customer_order_frequency)
+customer_segments = _report_job(reports.customer_segments)
 
 
 # SQL statements (DuckDB) of what the jobs above return, over views named after the six

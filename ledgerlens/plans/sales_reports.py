@@ -258,18 +258,22 @@ def _states(lines: DataFrame) -> DataFrame:
 
 
 def top_states_revenue(lines: DataFrame, k: int = STATE_K) -> DataFrame:
+    """The k state codes with the highest revenue, with their distinct orders."""
     return ranked(_states(lines), [("total_revenue", True), ("state_code", False)], k)
 
 
 def top_states_orders(lines: DataFrame, k: int = STATE_K) -> DataFrame:
+    """The k state codes with the most distinct orders, with their revenue."""
     return ranked(_states(lines), [("order_count", True), ("state_code", False)], k)
 
 
 def bottom_states_revenue(lines: DataFrame, k: int = STATE_K) -> DataFrame:
+    """The k state codes with the lowest revenue among those with sales."""
     return ranked(_states(lines), [("total_revenue", False), ("state_code", False)], k)
 
 
 def bottom_states_orders(lines: DataFrame, k: int = STATE_K) -> DataFrame:
+    """The k state codes with the fewest distinct orders."""
     return ranked(_states(lines), [("order_count", False), ("state_code", False)], k)
 
 

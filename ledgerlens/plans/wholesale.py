@@ -24,10 +24,12 @@ def with_unit_profit(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(fact: DataFrame) -> DataFrame:
+    """Revenue per calendar month over all years of the sales table."""
     return monthly_revenue(fact)
 
 
 def top_customers(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers with the highest total profit, cost taken per unit."""
     g = (
         with_unit_profit(fact).filter(F.col("customer_name").isNotNull())
         .groupBy("customer_name").agg(money_sum("line_profit").alias("profit"))
@@ -51,6 +53,7 @@ def product_margins(fact: DataFrame) -> DataFrame:
 
 
 def top_margin_products(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the highest margin (total profit over total revenue)."""
     return ranked(product_margins(fact), [("margin_pct", True), ("product_name", False)], k)
 
 
@@ -83,34 +86,42 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_month_job(spark, folder):
+    """Revenue per calendar month over all years of the sales table."""
     return revenue_by_month(_fact(spark, folder))
 
 
 def top_customers_job(spark, folder):
+    """The ten most profitable customers, cost taken per unit."""
     return top_customers(_fact(spark, folder))
 
 
 def top_margin_products_job(spark, folder):
+    """The ten products with the highest profit margin."""
     return top_margin_products(_fact(spark, folder))
 
 
 def below_avg_margin_job(spark, folder):
+    """Products whose margin is below the mean product margin."""
     return below_avg_margin(_fact(spark, folder))
 
 
 def total_revenue_job(spark, folder):
+    """Total revenue over every row of the sales table."""
     return kpis(_fact(spark, folder)).select("total_revenue")
 
 
 def total_profit_job(spark, folder):
+    """Total profit over every row of the sales table, cost per unit."""
     return kpis(_fact(spark, folder)).select("total_profit")
 
 
 def quantity_sold_job(spark, folder):
+    """Total quantity sold over every row of the sales table."""
     return kpis(_fact(spark, folder)).select("quantity_sold")
 
 
 def kpi_card_job(spark, folder):
+    """Total revenue, total profit and quantity sold in one row."""
     return kpis(_fact(spark, folder))
 
 

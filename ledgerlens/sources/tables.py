@@ -83,8 +83,10 @@ def load_sales_tables(spark: SparkSession, folder: str, infer: bool = False) ->
 
 
 def load_game_catalog(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
+    """The game catalog table; ``infer`` reads its columns as stored."""
     return read_table(spark, folder, "game_catalog", infer)
 
 
 def load_game_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw CSV export files as (path, content) rows."""
     return read_table(spark, folder, "game_csv_files")

@@ -140,6 +140,7 @@ def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx
 
 
 def sheet_names(cells: DataFrame) -> list[str]:
+    """Distinct sheet names of decoded workbook rows, sorted."""
     return [r["sheet"] for r in cells.select("sheet").distinct().orderBy("sheet").collect()]
 
 

@@ -22,5 +22,5 @@ def test_run_writes_parquet_and_csv(spark, small_dir):
 
 def test_list_names_every_job(capsys):
     assert cli.main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == sorted(cli.JOBS)
