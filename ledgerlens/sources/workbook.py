@@ -56,6 +56,14 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
+def _string_item(el) -> str:
+    """Text of a string item: its own text or its rich-text runs, without
+    phonetic guides."""
+    parts = [t.text or "" for t in el.findall(MAIN_NS + "t")]
+    parts += [t.text or "" for r in el.findall(MAIN_NS + "r") for t in r.findall(MAIN_NS + "t")]
+    return "".join(parts)
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
@@ -63,7 +71,7 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     with z.open("xl/sharedStrings.xml") as f:
         for _, el in iterparse(f):
             if el.tag == MAIN_NS + "si":
-                out.append("".join(t.text or "" for t in el.iter(MAIN_NS + "t")))
+                out.append(_string_item(el))
                 el.clear()
     return out
 
@@ -88,7 +96,8 @@ def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
 def _cell_text(cell, strings: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(MAIN_NS + "t"))
+        inline = cell.find(MAIN_NS + "is")
+        return _string_item(inline) if inline is not None else None
     v = cell.find(MAIN_NS + "v")
     if v is None or v.text is None:
         return None

@@ -156,3 +156,22 @@ def test_workbook_sheets_union_across_files(spark):
         (3, "Beta", None, False),
     ]
     assert sheets["Other"].count() == 0
+
+
+def test_workbook_rich_text_keeps_runs_and_drops_phonetics(spark):
+    folder = tempfile.mkdtemp(prefix="books-rich-")
+    path = f"{folder}/r.xlsx"
+    write_test_workbook(path, {"S": '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+                                    '<row r="2"><c r="A2" t="s"><v>1</v></c></row>'}, ["label"])
+    # Replace the shared strings with a made-up rich-text item and phonetic guide.
+    with zipfile.ZipFile(path) as z:
+        members = {n: z.read(n) for n in z.namelist()}
+    members["xl/sharedStrings.xml"] = (
+        f'<sst {NS}><si><t>label</t></si><si><r><t>Bold</t></r><r><t xml:space="preserve"> part</t></r>'
+        "<rPh><t>guide</t></rPh></si></sst>"
+    ).encode()
+    with zipfile.ZipFile(path, "w") as z:
+        for n, data in members.items():
+            z.writestr(n, data)
+    rows = workbook.read_workbooks(spark, folder)["S"].collect()
+    assert [r["label"] for r in rows] == ["Bold part"]
