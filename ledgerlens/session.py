@@ -66,5 +66,10 @@ def spread(df: DataFrame) -> DataFrame:
     has at least as many partitions as the session has slots is returned
     unchanged, so large inputs are never reshuffled.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD interface (Spark Connect) keep the table as is.
+        return df
+    return df if parts >= slots else df.repartition(slots)
