@@ -300,11 +300,13 @@ BOTTOM_STATES_REVENUE_SQL = _states_ranked_sql("total_revenue ASC NULLS LAST")
 BOTTOM_STATES_ORDERS_SQL = _states_ranked_sql("order_count ASC NULLS LAST")
 
 
-def state_orders_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def state_orders_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact revenue and a HyperLogLog++ distinct-order estimate per state code.
 
     The estimate keeps a fixed-size sketch per group instead of every order
-    number, so it costs the same memory at any scale.
+    number, so it costs the same memory at any scale. With a relative
+    standard error of 2%, about 95% of estimates fall within 4% of the exact
+    count, and small counts are exact.
     """
     return (
         lines.filter(F.col("state_code").isNotNull())
