@@ -59,6 +59,7 @@ JOBS = {
     "sales.order_outliers": sales_jobs.order_outliers,
     "sales.concentration": sales_jobs.concentration,
     "sales.product_warehouse": sales_jobs.product_warehouse,
+    "sales.product_lifecycle": sales_jobs.product_lifecycle,
     "sales.geo_customers": sales_jobs.geo_customers,
     "wholesale.revenue_by_month": wholesale.revenue_by_month_job,
     "wholesale.top_customers": wholesale.top_customers_job,

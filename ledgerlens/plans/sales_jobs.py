@@ -173,6 +173,7 @@ monthly_channel_revenue = _report_job(reports.monthly_channel_revenue)
 channel_seasonality = _report_job(reports.channel_seasonality)
 customer_order_frequency = _report_job(reports.customer_order_frequency)
 customer_segments = _report_job(reports.customer_segments)
+product_lifecycle = _report_job(reports.product_lifecycle)
 
 
 # SQL statements (DuckDB) of what the jobs above return, over views named after the six

@@ -805,3 +805,53 @@ FROM analysis_lines
 WHERE order_date >= TIMESTAMP '2014-01-01' AND order_date < TIMESTAMP '2018-01-01' AND channel IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def product_lifecycle(lines: DataFrame) -> DataFrame:
+    """Per product: first and last month sold, active months, and revenue in
+    its first twelve months against its last twelve, to spot products in
+    decline.
+
+    The first and last month come from a per-product aggregation joined back
+    to the lines on the product key (no window, so a product with a third of
+    the lines is still spread over many tasks). ``trend_pct`` is last-year
+    revenue against first-year revenue, null when the first year is 0.
+    """
+    dated = lines.filter(F.col("product_name").isNotNull() & F.col("order_date").isNotNull()).select(
+        "product_name", month_period("order_date").alias("month"), "revenue"
+    )
+    span = dated.groupBy("product_name").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("active_months"),
+    )
+    first_year = F.col("month") < F.add_months("first_month", 12)
+    last_year = F.col("month") > F.add_months("last_month", -12)
+    sums = dated.join(span, "product_name").groupBy("product_name", "first_month", "last_month", "active_months").agg(
+        money_sum(F.when(first_year, F.col("revenue"))).alias("revenue_first_year"),
+        money_sum(F.when(last_year, F.col("revenue"))).alias("revenue_last_year"),
+    )
+    trend = F.try_divide(F.col("revenue_last_year") - F.col("revenue_first_year"), F.col("revenue_first_year")) * 100
+    return sums.select(
+        "product_name", "first_month", "last_month", F.col("active_months").cast("bigint"),
+        "revenue_first_year", "revenue_last_year", trend.alias("trend_pct"),
+    )
+
+
+PRODUCT_LIFECYCLE_SQL = ANALYSIS_LINES_CTE + """,
+dated AS (SELECT product_name, CAST(date_trunc('month', order_date) AS DATE) AS month, revenue
+          FROM analysis_lines WHERE product_name IS NOT NULL AND order_date IS NOT NULL),
+span AS (SELECT product_name, min(month) AS first_month, max(month) AS last_month,
+                count(DISTINCT month) AS active_months FROM dated GROUP BY 1),
+s AS (
+  SELECT d.product_name, s.first_month, s.last_month, s.active_months,
+         CAST(coalesce(sum(CAST(CASE WHEN d.month < s.first_month + INTERVAL 12 MONTH THEN d.revenue END
+                                AS DECIMAL(38,10))), 0) AS DOUBLE) AS revenue_first_year,
+         CAST(coalesce(sum(CAST(CASE WHEN d.month > s.last_month - INTERVAL 12 MONTH THEN d.revenue END
+                                AS DECIMAL(38,10))), 0) AS DOUBLE) AS revenue_last_year
+  FROM dated d JOIN span s ON d.product_name = s.product_name
+  GROUP BY 1, 2, 3, 4
+)
+SELECT product_name, first_month, last_month, active_months, revenue_first_year, revenue_last_year,
+       (revenue_last_year - revenue_first_year) / nullif(revenue_first_year, 0) * 100 AS trend_pct
+FROM s
+"""

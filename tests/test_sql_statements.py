@@ -76,6 +76,7 @@ CASES = {
     "monthly_channel_revenue": (sales_jobs.monthly_channel_revenue, sales_reports.MONTHLY_CHANNEL_REVENUE_SQL),
     "customer_order_frequency": (sales_jobs.customer_order_frequency, sales_reports.CUSTOMER_ORDER_FREQUENCY_SQL),
     "channel_seasonality": (sales_jobs.channel_seasonality, sales_reports.CHANNEL_SEASONALITY_SQL),
+    "product_lifecycle": (sales_jobs.product_lifecycle, sales_reports.PRODUCT_LIFECYCLE_SQL),
     "games_developer_leaderboard": (games.developer_leaderboard_job, games.DEVELOPER_LEADERBOARD_SQL),
 }
 
