@@ -175,3 +175,20 @@ def test_workbook_rich_text_keeps_runs_and_drops_phonetics(spark):
             z.writestr(n, data)
     rows = workbook.read_workbooks(spark, folder)["S"].collect()
     assert [r["label"] for r in rows] == ["Bold part"]
+
+
+def test_read_csv_infers_types_of_a_price_list(spark):
+    # A made-up price list: CRLF line ends, prices with 0, 1 or 2 decimals.
+    folder = tempfile.mkdtemp(prefix="prices-")
+    sizes = ["S", "M", "L"]
+    rows = [(f"item_{i}_{s.lower()}", f"item_{i}", s, p)
+            for i in range(1, 11) for s, p in zip(sizes, ["9.75", "12", "16.5"])]
+    with open(os.path.join(folder, "prices.csv"), "w", newline="") as f:
+        f.write("item_id,item_type_id,size,price\r\n")
+        for r in rows:
+            f.write(",".join(r) + "\r\n")
+    df = csv_io.read_csv(spark, folder, lineSep="\r\n")
+    assert dict(df.dtypes) == {"item_id": "string", "item_type_id": "string", "size": "string", "price": "double"}
+    assert df.count() == 30 and df.select("item_id").distinct().count() == 30
+    assert abs(df.agg({"price": "sum"}).first()[0] - 10 * (9.75 + 12 + 16.5)) < 1e-9
+    assert {r["size"]: r["count"] for r in df.groupBy("size").count().collect()} == {"S": 10, "M": 10, "L": 10}
