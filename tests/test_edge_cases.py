@@ -190,3 +190,13 @@ def test_header_shift_moves_names_right(spark):
     out = games.literal_header_shift(df)
     assert out.columns == ["app_id", "name", "price"]
     assert tuple(out.first()) == (7, 7, "x")
+
+
+def test_profit_cost_basis(spark):
+    df = spark.createDataFrame([(100.0, 10.0, 3), (0.0, 1.0, 1)], "revenue double, cost double, order_quantity bigint")
+    given = [(r["profit"], r["profit_margin"]) for r in sales.with_profit(df).collect()]
+    per_unit = [(r["profit"], r["profit_margin"]) for r in sales.with_profit(df, "per_unit").collect()]
+    assert given == [(90.0, 90.0), (-1.0, None)]
+    assert per_unit == [(70.0, 70.0), (-1.0, None)]
+    with pytest.raises(ValueError):
+        sales.with_profit(df, "per_line")
