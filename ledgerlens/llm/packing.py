@@ -17,7 +17,9 @@ of each number.
 from __future__ import annotations
 
 import os
+import re
 import sys
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -27,6 +29,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerlens.llm.tables import read_table, stored
 
@@ -38,28 +41,52 @@ STEP = 16
 TOLERANCE = 2e-4
 # Tokenized words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
+# A run of Latin letters and a run of ASCII signs (no apostrophe), either of which may be missing: always tokens apart.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+PROBE = "Élan, naïve (words) aren't\nsplit: 12 apart..."
+# How byte-level vocabularies write the accented letters among them.
+LETTERS = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers, tokenized at first sight.
+class WordIds:
+    """Token ids of texts as little-endian unsigned 32-bit integers; words are tokenized at first sight.
 
     The tokenizer drops white space and never joins words across it, so a
     text's ids are those of its space-separated parts in order.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def part(self, part: str) -> bytes:
+        """Ids of a run of letters or of signs, which the vocabulary's model takes as it is."""
+        if part not in self.parts:
+            self.parts[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part.lower().translate(LETTERS))]).tobytes()
+        return self.parts[part]
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words: plain ones part by part, which is several times as fast, others in whole."""
+        others = []
+        for word in words:
+            if plain := PLAIN.fullmatch(word):
+                self.known[word] = self.part(plain[1]) + self.part(plain[2])
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, (array("I", word.ids).tobytes() for word in found), strict=True))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), 64):
+            split = [text.replace("\n", " ").split(" ") for text in texts[at : at + 64]]
+            new = list(set().union(*split).difference(self.known))
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known, self.parts = {}, {"": b""}
+                new = list(set().union(*split))
+            self.learn(new)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 def pieces(docs: DataFrame, tokenizer_json: str, separator: int, capacity: int, keep_ids: bool) -> DataFrame:
@@ -74,8 +101,9 @@ def pieces(docs: DataFrame, tokenizer_json: str, separator: int, capacity: int,
         task, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
             out = {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "number", "ids")}
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = words.encode(text or "") + separator.to_bytes(4, "little")
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts), strict=True):
+                ids += separator.to_bytes(4, "little")
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
@@ -199,11 +227,16 @@ def pack(
     Columns: ``doc_id``, ``start`` and ``length`` (the piece within its
     document's ids), ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``
     (the piece within its sequence) and, with ``keep_ids``, the token ``ids``.
-    ``tokenizer`` is the path of a tokenizer file on the Spark driver.
+    ``tokenizer`` is the path of a tokenizer file on the Spark driver, of the
+    kind that lower-cases, drops white space and has byte-level tokens.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
-        cut = stored(pieces(docs, file.read(), separator, capacity, keep_ids), "packing")
+        rules = file.read()
+    whole = Tokenizer.from_str(rules)
+    if b"".join(WordIds(whole).encode([PROBE])) != array("I", whole.encode(PROBE, add_special_tokens=False).ids).tobytes():
+        raise ValueError(f"{tokenizer} doesn't tokenize words one by one")
+    cut = stored(pieces(docs, rules, separator, capacity, keep_ids), "packing")
     per_task = stored(cut.groupBy("size", "task").agg(F.count("*").alias("n")), "packing")
     histogram = sorted((r["size"], r["n"]) for r in per_task.groupBy("size").agg(F.sum("n").alias("n")).collect())
     sizes, demand = (np.array([row[i] for row in histogram], dtype=np.int64) for i in (0, 1))
