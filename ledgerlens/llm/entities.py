@@ -188,7 +188,9 @@ def learn(docs: DataFrame) -> Potentials:
     """Learn the potentials from the patterns' labels in all documents.
 
     Each factor is fitted alone, to how often its labels occur together; tasks
-    send one row per counted combination, of which there is a fixed number.
+    send one row per counted combination, of which there is a fixed number. A
+    word that no pattern found but that repeats one they found may be personal
+    data too, so it isn't counted as an example of other words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +198,10 @@ def learn(docs: DataFrame) -> Potentials:
         for batch in batches:
             texts = [text or "" for text in batch["text"].to_pylist()]
             g = build_graph(texts, [pattern_spans(text) for text in texts])
-            counts.update(("shape", s, label) for s, label in zip(g.shape, g.label, strict=True))
+            unsure = {a if g.label[b] else b for a, b in g.skip if (g.label[a] > 0) != (g.label[b] > 0)}
+            counts.update(("shape", s, label) for node, (s, label) in enumerate(zip(g.shape, g.label, strict=True)) if node not in unsure)
             for factor, edges in (("chain", g.chain), ("skip", g.skip)):
-                counts.update((factor, g.label[a], g.label[b]) for a, b in edges)
+                counts.update((factor, g.label[a], g.label[b]) for a, b in edges if a not in unsure and b not in unsure)
         factor, a, b = zip(*counts, strict=True) if counts else ([], [], [])
         yield pa.RecordBatch.from_pydict({"factor": factor, "a": a, "b": b, "n": list(counts.values())}, schema=pa.schema([("factor", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 

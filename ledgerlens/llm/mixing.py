@@ -26,21 +26,23 @@ def uniform(*columns: Column | str, seed: int) -> Column:
 def poisson_quantile(u: Column, mean: Column) -> Column:
     """The least n at which the Poisson distribution of ``mean`` reaches ``u``; 0 where ``mean`` is null or 0.
 
-    Means above 500 are split off as their whole hundreds first, because their
-    probabilities at 0 would vanish.
+    Chances are summed from ten standard deviations below the mean, where
+    nothing measurable has been passed; the first one comes from Stirling's
+    formula.
     """
-    whole = F.greatest(F.floor(mean / 100) - 5, F.lit(0)) * 100
-    rest = mean - whole
-    most = F.ceil(rest + 10 * F.sqrt(rest) + 20).cast("int")
-    start = F.struct(F.exp(-rest).alias("p"), F.exp(-rest).alias("reached"), F.lit(0).alias("n"))
+    spread = 10 * F.sqrt(mean)
+    first = F.greatest(F.floor(mean - spread), F.lit(0))
+    log_factorial = first * F.log(first) - first + F.log(2 * math.pi * first) / 2 + 1 / (12 * first)
+    chance = F.when(first > 0, F.exp(first * F.log(mean) - mean - log_factorial)).otherwise(F.exp(-mean))
+    start = F.struct(chance.alias("p"), chance.alias("reached"), F.lit(0).alias("n"))
 
     def step(state: Column, k: Column) -> Column:
-        p = state["p"] * rest / k
+        p = state["p"] * mean / (first + k)
         more = state["reached"] < u
         return F.struct(p.alias("p"), F.when(more, state["reached"] + p).otherwise(state["reached"]).alias("reached"), (state["n"] + more.cast("int")).alias("n"))
 
-    count = F.aggregate(F.sequence(F.lit(1), most), start, step, lambda state: state["n"])
-    return F.when(mean > 0, whole.cast("int") + count).otherwise(0)
+    steps = F.sequence(F.lit(1), F.ceil(2 * spread + 20).cast("int"))
+    return F.when(mean > 0, first.cast("int") + F.aggregate(steps, start, step, lambda state: state["n"])).otherwise(0)
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperature: float, scale: float) -> DataFrame:

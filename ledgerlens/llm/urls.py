@@ -86,9 +86,9 @@ def with_ratio(urls: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def threshold(scored: DataFrame) -> float:
-    """The least ``score`` of an allowed URL that makes the fewest errors on known URLs, each ``verdict`` weighing the same.
+    """The least ``score`` to allow: it makes the fewest errors on known URLs, each ``verdict`` weighing the same.
 
-    0 unless both kinds are known. Scores are counted in hundredths, so Spark
+    It lies halfway between the known scores around it. 0 unless both kinds are known. Scores are counted in hundredths, so Spark
     orders a small table.
     """
     good, bad = ((F.col("verdict") == verdict).cast("long") for verdict in ("allow", "block"))
@@ -96,7 +96,8 @@ def threshold(scored: DataFrame) -> float:
     below, every = Window.orderBy("least").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     lost = F.coalesce(F.sum("good").over(below), F.lit(0)) / F.nullif(F.sum("good").over(every), F.lit(0))
     caught = F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.nullif(F.sum("bad").over(every), F.lit(0))
-    best = bins.select("least", (lost - caught).alias("cost")).where("cost is not null").orderBy("cost", "least").first()
+    halfway = (F.col("least") + F.coalesce(F.lag("least").over(Window.orderBy("least")), "least")) / 2
+    best = bins.select(halfway.alias("least"), (lost - caught).alias("cost")).where("cost is not null").orderBy("cost", "least").first()
     return float(best["least"]) if best else 0.0
 
 

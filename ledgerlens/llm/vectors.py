@@ -70,7 +70,7 @@ def neighbour_graph(placed: DataFrame) -> DataFrame:
             likeness = x[found] @ x[node]
             best.append((node, found[np.argsort(-likeness, kind="stable")[:DEGREE]]))
         shard = vectors["shard"].iloc[0]
-        return pd.DataFrame({"shard": shard, "node": [node for node, _ in best], "near": [found for _, found in best]})
+        return pd.DataFrame({"shard": shard, "node": [node for node, _ in best], "near": pd.Series([found.tolist() for _, found in best], dtype=object)})
 
     for _ in range(ROUNDS):
         graph = stored(graph, "vectors")

@@ -37,17 +37,15 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     words = F.array_distinct(F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t\r", "   "), " "))
     terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"), F.log(F.length("word") + F.lit(1.0)).alias("weight"))
 
-    def uniform(bits: Column, part: int) -> Column:
-        """One of three numbers between 0 and 1 held by a hash."""
-        return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND((1 << 21) - 1).cast("double") + 0.5) / float(1 << 21)
-
     def sample(k: int) -> Column:
-        bits, more = F.xxhash64(F.lit(k), "term"), F.xxhash64(F.lit(-1 - k), "term")
+        bits = F.xxhash64(F.lit(k), "term")
+        # Five uniform numbers of twelve bits each.
+        u = [(F.shiftrightunsigned(bits, 12 * i).bitwiseAND(4095).cast("double") + 0.5) / 4096.0 for i in range(5)]
         # The negative logarithm of a product of two uniform numbers has a gamma distribution of shape 2.
-        r, c, beta = -F.log(uniform(bits, 0) * uniform(bits, 1)), -F.log(uniform(more, 0) * uniform(more, 1)), uniform(bits, 2)
+        r, c, beta = -F.log(u[0] * u[1]), -F.log(u[2] * u[3]), u[4]
         level = F.floor(F.col("weight") / r + beta)
         rank = ((F.log(c) - r * (level - beta + 1) + 256) * float(1 << 28)).cast("long")
-        name = F.shiftrightunsigned(more, 64 - NAME_BITS).bitwiseXOR(level)
+        name = bits.bitwiseXOR(F.shiftrightunsigned(bits, 29)).bitwiseXOR(level).bitwiseAND((1 << NAME_BITS) - 1)
         return F.min(F.shiftleft(rank, NAME_BITS).bitwiseOR(name)).alias(f"s{k}")
 
     sampled = terms.groupBy(*keys).agg(*(sample(k) for k in range(SAMPLES)))
