@@ -38,6 +38,7 @@ JOBS = {
     "sales.top_products_profit": sales_jobs.top_products_profit,
     "sales.channel_mix": sales_jobs.channel_mix,
     "sales.channel_margin": sales_jobs.channel_margin,
+    "sales.warehouse_channel_mix": sales_jobs.warehouse_channel_mix,
     "sales.region_revenue": sales_jobs.region_revenue,
     "sales.order_aov": sales_jobs.order_aov,
     "sales.aov_histogram": sales_jobs.aov_histogram,
@@ -80,6 +81,7 @@ JOBS = {
     "games.top_genres": games.top_genres_job,
     "games.top_categories": games.top_categories_job,
     "games.most_players": games.most_players_job,
+    "games.publisher_price_mix": games.publisher_price_mix_job,
     "games.developer_leaderboard": games.developer_leaderboard_job,
     "games.review_sentiment": games.review_sentiment_job,
     "games.ingest_csv_exports": game_csv.ingest_job,

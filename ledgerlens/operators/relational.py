@@ -1,126 +1,34 @@
 """Lookups, grouped measures, rankings and ordering.
 
-Joins are left lookups from a large fact table into dimension tables. A
-dimension is broadcast only after a bounded count proves it small (the count
-stops once it passes the limit, so the check is cheap even on a huge
-dimension); otherwise Spark shuffles both sides, and the rows of hot keys (and
-null keys) are salted over several partitions so no single task receives a
-hot key's rows whole.
+Joins are left lookups from a large fact table into dimension tables. Spark
+chooses between a broadcast and a shuffle by the dimension's size in bytes
+(``spark.sql.autoBroadcastJoinThreshold``), and adaptive execution splits the
+partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import money_sum
-from ledgerlens.session import conf_int, materialize, shared_dir
-
-# Largest dimension, in rows, that a lookup broadcasts. Session setting
-# ``ledgerlens.broadcast.maxRows`` overrides it.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_CONF = "ledgerlens.broadcast.maxRows"
+from ledgerlens.session import materialize, shared_dir
 
 # Largest result, in rows, that is ranked inside a single task.
 SINGLE_TASK_MAX_ROWS = 100_000
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """Largest lookup table, in rows, that this session broadcasts."""
-    return conf_int(spark, BROADCAST_CONF, DEFAULT_BROADCAST_MAX_ROWS)
-
-
-# Answers of earlier size checks: (plan hash, input files, limit) -> small.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def small_enough(tables: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
-    """For each table, whether it has at most ``max_rows`` rows.
-
-    One Spark job counts every table not checked before up to
-    ``max_rows + 1`` rows, so the cost is bounded by the limit, not by the
-    table size. Answers are remembered per table plan and input files, so a
-    session checks each dimension once.
-    """
-    keys = {name: (df.semanticHash(), tuple(df.inputFiles()), max_rows) for name, df in tables.items()}
-    unknown = {name: df for name, df in tables.items() if keys[name] not in _SIZE_CHECKS}
-    if unknown:
-        counts = [
-            df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
-            for name, df in unknown.items()
-        ]
-        for r in reduce(DataFrame.unionByName, counts).collect():
-            _SIZE_CHECKS[keys[r["table"]]] = r["n"] <= max_rows
-    return {name: _SIZE_CHECKS[keys[name]] for name in tables}
-
-
-def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-           broadcast: bool = False, hot: list | None = None) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim``; both key columns are kept.
 
     A fact key that is null or finds no row keeps nulls for the dimension's
     columns; a key listed k times in the dimension repeats the fact row k
-    times. ``broadcast`` hints a broadcast hash join; pass it only for a
-    dimension whose size has been checked (see :func:`small_enough`). A
-    dimension too large to broadcast is shuffle-joined; with ``hot`` keys
-    (see :func:`hot_keys`) their rows are salted over several partitions.
+    times. Spark broadcasts the dimension if its files are small enough, and
+    else shuffles both sides and splits the partitions of hot keys.
     """
-    if broadcast:
-        return fact.join(F.broadcast(dim), fact[left_on] == dim[right_on], "left")
-    if hot:
-        return salted_lookup(fact, dim, left_on, right_on, hot)
     return fact.join(dim, fact[left_on] == dim[right_on], "left")
 
 
-# A key is hot when it carries at least this share of a fact table's rows.
-HOT_KEY_SHARE = 0.01
-# Sampled rows used to find hot keys, and the number of salts a hot key's rows
-# are spread over.
-HOT_KEY_SAMPLE_ROWS = 200_000
-HOT_KEY_SALTS = 32
-
-
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             sample_rows: int = HOT_KEY_SAMPLE_ROWS, n: int | None = None) -> list:
-    """Keys holding at least ``share`` of the rows, found from a sample.
-
-    ``n`` is the row count of ``fact`` when already known. The sample only
-    decides which keys are treated as hot; no row is dropped. At most
-    1 / share keys come back to the Spark driver.
-    """
-    n = fact.count() if n is None else n
-    if n == 0:
-        return []
-    fraction = min(1.0, sample_rows / n)
-    sampled = fact.select(key).filter(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
-    counts = sampled.groupBy(key).count()
-    total = max(1, int(n * fraction))
-    rows = counts.filter(F.col("count") >= F.lit(share * total)).orderBy(F.desc("count")).limit(int(1 / share)).collect()
-    return [r[key] for r in rows]
-
-
-def salted_lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-                  hot: list, salts: int = HOT_KEY_SALTS) -> DataFrame:
-    """Left join that spreads hot keys over ``salts`` partitions.
-
-    Rows whose key is hot (or null, which matches nothing) get a salt from a
-    hash of the row, so reruns give the same salt; every other row gets salt
-    0. Only the hot keys' dimension rows are copied once per salt, so the
-    extra rows grow with the number of hot keys, not with the dimension.
-    """
-    hot_set = F.col(left_on).isin(hot) if hot else F.lit(False)
-    spread_row = hot_set | F.col(left_on).isNull()
-    row_hash = F.abs(F.xxhash64(*[F.col(c) for c in fact.columns])) % F.lit(salts)
-    salted = fact.withColumn("__salt", F.when(spread_row, row_hash).otherwise(F.lit(0)).cast("int"))
-    dim_hot = F.col(right_on).isin(hot) if hot else F.lit(False)
-    copies = F.when(dim_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    expanded = dim.withColumn("__dsalt", F.explode(copies))
-    cond = (salted[left_on] == expanded[right_on]) & (salted["__salt"] == expanded["__dsalt"])
-    return salted.join(expanded, cond, "left").drop("__salt", "__dsalt")
-
-
 def sum_by(df: DataFrame, key: str | Column, value: str, alias: str | None = None) -> DataFrame:
     """Grouped sum of a money column, null keys left out."""
     k = F.col(key) if isinstance(key, str) else key
@@ -169,8 +77,7 @@ def ranked(df: DataFrame, by: list[tuple[str, bool]], k: int | None = None,
         return top.select(F.row_number().over(w).alias(rank_col), *df.columns)
     if not stored:
         df = materialize(df)
-    limit = SINGLE_TASK_MAX_ROWS
-    if small_enough({"rows": df}, limit)["rows"]:
+    if df.count() <= SINGLE_TASK_MAX_ROWS:
         w = Window.orderBy(*order)
         return df.select(F.row_number().over(w).alias(rank_col), *df.columns)
     return sorted_with_position(df, order, rank_col)
@@ -249,14 +156,10 @@ def with_share(grouped: DataFrame, value: str, share_col: str = "share_pct",
                total_col: str | None = None) -> DataFrame:
     """Each row's percentage of the column's total over all rows.
 
-    A result proven small (at most 100,000 rows) takes the total from a
-    window in one task; a larger one from a one-row aggregation passed back
-    as a literal. A zero total gives null shares.
+    The total comes from a one-row aggregation first. A zero total gives null
+    shares.
     """
-    if small_enough({"rows": grouped}, SINGLE_TASK_MAX_ROWS)["rows"]:
-        total = F.sum(value).over(Window.partitionBy())
-    else:
-        total = F.lit(grouped.agg(F.sum(value).alias("t")).first()["t"])
+    total = F.lit(grouped.agg(F.sum(value).alias("t")).first()["t"]).cast(grouped.select(F.sum(value)).schema[0].dataType)
     out = grouped.withColumn("__total", total)
     out = out.withColumn(share_col, F.try_divide(F.col(value).cast("double"), F.col("__total").cast("double")) * 100)
     if total_col:

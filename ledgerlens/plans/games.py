@@ -228,6 +228,19 @@ def top_categories(catalog: DataFrame, k: int = 10) -> DataFrame:
     return _top_labels(catalog, "categories", "category", k)
 
 
+def publisher_price_mix(catalog: DataFrame) -> DataFrame:
+    """Games per publisher and price band, with the band's share of the publisher's games.
+
+    A game counts once for every publisher it lists.
+    """
+    priced = games(catalog, ["publishers", "price"]).withColumn("band_no", price_band(F.col("price"))).filter("band_no is not null")
+    credited = priced.select(F.explode(split_list("publishers", "Unknown")).alias("publisher"), "band_no")
+    counts = credited.groupBy("publisher", "band_no").agg(F.count(F.lit(1)).alias("n_games"))
+    label = F.element_at(F.array(*[F.lit(name) for _, name, _, _ in PRICE_BANDS]), F.col("band_no"))
+    total = F.sum("n_games").over(Window.partitionBy("publisher"))
+    return counts.select("publisher", "band_no", label.alias("band"), "n_games", percent("n_games", total).alias("share_pct"))
+
+
 def developer_leaderboard(catalog: DataFrame, k: int = 10) -> DataFrame:
     """Developers ranked by games released, then total estimated owners.
 
@@ -318,6 +331,7 @@ top_categories_job = _job(top_categories)
 most_players_job = _job(most_players)
 review_sentiment_job = _job(review_sentiment)
 price_vs_reviews_job = _job(price_vs_reviews)
+publisher_price_mix_job = _job(publisher_price_mix)
 developer_leaderboard_job = _job(developer_leaderboard)
 
 
@@ -461,6 +475,23 @@ SELECT CAST(row_number() OVER (ORDER BY positive_pct DESC, n_reviews DESC, app_i
        app_id, name, n_reviews, positive_pct
 FROM r ORDER BY positive_pct DESC, n_reviews DESC, app_id LIMIT 10"""
 
+PUBLISHER_PRICE_MIX_SQL = GAMES_CTE + """,
+banded AS (
+  SELECT app_id, publishers,
+         CASE WHEN price = 0 THEN 1 WHEN price > 0 AND price < 5 THEN 2 WHEN price >= 5 AND price < 10 THEN 3
+              WHEN price >= 10 AND price < 20 THEN 4 WHEN price >= 20 AND price < 40 THEN 5
+              WHEN price >= 40 THEN 6 END AS band_no
+  FROM games
+),
+credited AS (SELECT DISTINCT app_id, trim(item, ' \t\n\r') AS publisher, band_no
+             FROM banded, unnest(string_split(publishers, ',')) t(item) WHERE band_no IS NOT NULL),
+g AS (SELECT publisher, band_no, count(*) AS n_games FROM credited
+      WHERE publisher NOT IN ('', 'Unknown') GROUP BY 1, 2)
+SELECT publisher, CAST(band_no AS INTEGER) AS band_no,
+       ['free', 'under 5', '5-10', '10-20', '20-40', '40+'][band_no] AS band, n_games,
+       n_games / sum(n_games) OVER (PARTITION BY publisher) * 100 AS share_pct
+FROM g"""
+
 PRICE_VS_REVIEWS_SQL = GAMES_CTE + """,
 voted AS (SELECT * FROM games WHERE price IS NOT NULL AND positive IS NOT NULL AND negative IS NOT NULL
           AND positive + negative > 0),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import in_year, not_in_year, ratio
 from ledgerlens.operators.cleaning import promote_header
-from ledgerlens.operators.relational import broadcast_limit, hot_keys, lookup, small_enough
+from ledgerlens.operators.relational import lookup
 from ledgerlens.sources.tables import SalesTables
 
 BUDGET_YEAR = 2017
@@ -99,66 +99,23 @@ def dimensions(tables: SalesTables) -> dict[str, DataFrame]:
     }
 
 
-def _broadcastable(dims: dict[str, DataFrame], max_broadcast_rows: int | None, spark) -> dict[str, bool]:
-    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(spark)
-    return small_enough(dims, limit)
-
-
-def _hot_keys(tables: SalesTables, dims: dict[str, DataFrame], small: dict[str, bool]) -> dict[str, list]:
-    """Hot keys of the lookups that will be shuffle-joined.
-
-    They are found on the order lines' own key columns (one row count, one
-    sample per key); hot product names are the names of hot product
-    indexes, and the state sheet (a list of states) has none.
-    """
-    hot = {name: [] for name in dims}
-    if all(small.values()) or tables.order_lines.isStreaming:
-        # A stream's lines arrive in micro-batches; they are joined as they come.
-        return hot
-    lines = tables.order_lines
-    n = lines.count()
-    keys = {"customers": "customer_name_index", "products": "product_description_index",
-            "places": "delivery_region_index"}
-    for name, key in keys.items():
-        if not small[name] or (name == "products" and not small["budgets"]):
-            hot[name] = hot_keys(lines, key, n=n)
-    if not small["budgets"] and hot["products"]:
-        names = dims["products"].filter(F.col("product_index").isin(hot["products"]))
-        hot["budgets"] = [r[0] for r in names.select("product_name").distinct().collect() if r[0] is not None]
-    for name in keys:
-        if small[name]:
-            hot[name] = []
-    return hot
-
-
-def _joined(tables: SalesTables, dims: dict[str, DataFrame], small: dict[str, bool],
-            hot: dict[str, list]) -> DataFrame:
+def _joined(tables: SalesTables, dims: dict[str, DataFrame]) -> DataFrame:
     lines = tables.order_lines.select(*[n for n, _ in JOINED_COLUMNS[:12]])
-    out = lookup(lines, dims["customers"], "customer_name_index", "customer_index", small["customers"], hot["customers"])
-    out = lookup(out, dims["products"], "product_description_index", "product_index", small["products"], hot["products"])
-    out = lookup(out, dims["places"], "delivery_region_index", "id", small["places"], hot["places"])
-    return lookup(out, dims["sheet"], "state_code", "sheet_state_code", small["sheet"], hot["sheet"])
+    out = lookup(lines, dims["customers"], "customer_name_index", "customer_index")
+    out = lookup(out, dims["products"], "product_description_index", "product_index")
+    out = lookup(out, dims["places"], "delivery_region_index", "id")
+    return lookup(out, dims["sheet"], "state_code", "sheet_state_code")
 
 
-def joined_lines(tables: SalesTables, max_broadcast_rows: int | None = None) -> DataFrame:
+def joined_lines(tables: SalesTables) -> DataFrame:
     """Order lines with customer, product, delivery place and state region."""
-    dims = dimensions(tables)
-    dims.pop("budgets")
-    small = _broadcastable(dims, max_broadcast_rows, tables.order_lines.sparkSession)
-    small["budgets"] = True
-    hot = _hot_keys(tables, dims, small)
-    return _joined(tables, dims, small, hot).select(*[n for n, _ in JOINED_COLUMNS])
+    return _joined(tables, dimensions(tables)).select(*[n for n, _ in JOINED_COLUMNS])
 
 
-def sales_fact(tables: SalesTables, budget_year: int = BUDGET_YEAR,
-               max_broadcast_rows: int | None = None) -> DataFrame:
+def sales_fact(tables: SalesTables, budget_year: int = BUDGET_YEAR) -> DataFrame:
     """The cleaned 19-column sales table, all years, duplicate lines kept."""
     dims = dimensions(tables)
-    small = _broadcastable(dims, max_broadcast_rows, tables.order_lines.sparkSession)
-    hot = _hot_keys(tables, dims, small)
-    joined = _joined(tables, dims, small, hot)
-    with_budget = lookup(joined, dims["budgets"], "product_name", "budget_product_name", small["budgets"],
-                         hot["budgets"])
+    with_budget = lookup(_joined(tables, dims), dims["budgets"], "product_name", "budget_product_name")
     return with_budget.select(
         "order_number", "order_date", "channel", "warehouse_code", "order_quantity", "unit_price",
         F.col("line_total").alias("revenue"),

@@ -155,6 +155,7 @@ bottom_states_revenue = _report_job(reports.bottom_states_revenue)
 bottom_states_orders = _report_job(reports.bottom_states_orders)
 state_orders_approx = _report_job(reports.state_orders_approx)
 channel_margin = _report_job(reports.channel_margin)
+warehouse_channel_mix = _report_job(reports.warehouse_channel_mix)
 region_revenue = _report_job(reports.region_revenue)
 top_products_profit = _report_job(reports.top_products_profit)
 customer_revenue_margin = _report_job(reports.customer_revenue_margin)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import (
+    format_percent,
     MONTH_NAMES, count_sum, format_compact, format_currency, in_years, money_mean, money_sum,
     money_total, month_name, month_period, percent, round_even,
 )
@@ -300,20 +301,19 @@ BOTTOM_STATES_REVENUE_SQL = _states_ranked_sql("total_revenue ASC NULLS LAST")
 BOTTOM_STATES_ORDERS_SQL = _states_ranked_sql("order_count ASC NULLS LAST")
 
 
-def state_orders_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact revenue and a HyperLogLog++ distinct-order estimate per state code.
+def state_orders_approx(lines: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Exact revenue and a HyperLogLog distinct-order estimate per state code.
 
     The estimate keeps a fixed-size sketch per group instead of every order
-    number, so it costs the same memory at any scale. With a relative
-    standard error of 2%, about 95% of estimates fall within 4% of the exact
-    count, and small counts are exact.
+    number, so it costs the same memory at any scale. Small counts are kept exactly;
+    large ones are estimated with a standard error of about 1.3%.
     """
     return (
         lines.filter(F.col("state_code").isNotNull())
         .groupBy("state_code")
         .agg(
             money_sum("revenue").alias("total_revenue"),
-            F.approx_count_distinct("order_number", rsd).alias("approx_order_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_number", log_buckets)).alias("approx_order_count"),
         )
     )
 
@@ -501,7 +501,7 @@ WHERE o.revenue < f.lower_fence OR o.revenue > f.upper_fence
 CONCENTRATION_DIMENSIONS = ["customer_name", "product_name", "state_code", "channel"]
 
 # Exact type for sums of squared revenues (up to 10^16 per group).
-SQUARE_SUM_TYPE = "decimal(38,4)"
+SQUARE_SHARE_TYPE = "decimal(38,20)"
 
 
 def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10) -> DataFrame:
@@ -510,7 +510,7 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
     One scan feeds every dimension: each line is expanded into one
     (dimension, value) row per dimension and grouped once; the grouped table
     is stored, and the totals and per-dimension top-k plans read it. The
-    index is sum(r^2) / total^2 over the groups.
+    index is the sum of the groups' squared shares.
     """
     dims = dims or CONCENTRATION_DIMENSIONS
     pairs = F.array(*[
@@ -527,9 +527,12 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
     totals = grouped.groupBy("dimension").agg(
         F.count(F.lit(1)).alias("n_groups"),
         F.sum("rev").alias("total"),
-        # Squares summed as exact decimals too, so the index does not depend
-        # on the order the groups are added in.
-        F.sum((F.col("rev") * F.col("rev")).cast(SQUARE_SUM_TYPE)).alias("sum_sq"),
+    )
+    share = F.try_divide(F.col("rev").cast("double"), F.col("total").cast("double"))
+    # One row per dimension is broadcast. Squares are summed as exact decimals,
+    # so the index does not depend on the order the groups are added in.
+    squares = grouped.join(F.broadcast(totals.select("dimension", "total")), "dimension").groupBy("dimension").agg(
+        F.sum((share * share).cast(SQUARE_SHARE_TYPE)).cast("double").alias("hhi")
     )
     tops = None
     for d in dims:
@@ -541,13 +544,13 @@ def concentration(lines: DataFrame, dims: list[str] | None = None, k: int = 10)
             .agg(F.sum("rev").alias("top"))
         )
         tops = t if tops is None else tops.unionByName(t)
-    joined = totals.join(tops, "dimension", "left")
+    joined = totals.join(tops, "dimension", "left").join(squares, "dimension")
     total = F.col("total").cast("double")
     return joined.select(
         "dimension",
         F.col("n_groups").cast("bigint").alias("n_groups"),
         F.when(total != 0, F.col("top").cast("double") / total * 100).alias("top_ten_share_pct"),
-        F.when(total != 0, F.col("sum_sq").cast("double") / (total * total)).alias("hhi"),
+        F.when(total != 0, F.col("hhi")).alias("hhi"),
     )
 
 
@@ -643,8 +646,9 @@ def yearly_revenue_growth(lines: DataFrame) -> DataFrame:
         .groupBy(F.year("order_date").alias("year"))
         .agg(money_sum("revenue").alias("revenue"))
     )
-    prev = yearly.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("prev_revenue"))
-    return yearly.join(prev, "year", "left").select(
+    by_year = Window.orderBy("year")  # one row per calendar year
+    adjacent = F.lag("year").over(by_year) == F.col("year") - 1
+    return yearly.withColumn("prev_revenue", F.when(adjacent, F.lag("revenue").over(by_year))).select(
         "year", "revenue", "prev_revenue",
         F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")) * 100,
     ).toDF("year", "revenue", "prev_revenue", "growth_pct")
@@ -712,6 +716,10 @@ def customer_segments(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     # k-means passes over its input once per iteration: store the customer
     # table once instead of re-running the joins and grouping each time.
     customers = materialize(customer_revenue_margin(lines).filter(F.col("profit_margin").isNotNull()))
+    if customers.isEmpty():
+        measures = [F.lit(0).alias("segment"), F.lit(0).cast("bigint").alias("segment_size"),
+                    F.lit(0.0).alias("segment_mean_revenue"), F.lit(0.0).alias("segment_mean_margin")]
+        return customers.select("customer_name", "revenue", "profit_margin", *measures)
     features = VectorAssembler(inputCols=["revenue", "profit_margin"], outputCol="raw").transform(customers)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(features).transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
@@ -812,21 +820,22 @@ def product_lifecycle(lines: DataFrame) -> DataFrame:
     its first twelve months against its last twelve, to spot products in
     decline.
 
-    The first and last month come from a per-product aggregation joined back
-    to the lines on the product key (no window, so a product with a third of
-    the lines is still spread over many tasks). ``trend_pct`` is last-year
+    The lines are summed per product and month first; everything else comes
+    from that table, which has a few rows per product. ``trend_pct`` is last-year
     revenue against first-year revenue, null when the first year is 0.
     """
     dated = lines.filter(F.col("product_name").isNotNull() & F.col("order_date").isNotNull()).select(
         "product_name", month_period("order_date").alias("month"), "revenue"
     )
-    span = dated.groupBy("product_name").agg(
-        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-        F.count_distinct("month").alias("active_months"),
+    monthly = dated.groupBy("product_name", "month").agg(money_total("revenue").alias("revenue"))
+    product = Window.partitionBy("product_name")
+    spanned = monthly.select(
+        "product_name", "month", "revenue", F.min("month").over(product).alias("first_month"),
+        F.max("month").over(product).alias("last_month"), F.count("month").over(product).alias("active_months"),
     )
     first_year = F.col("month") < F.add_months("first_month", 12)
     last_year = F.col("month") > F.add_months("last_month", -12)
-    sums = dated.join(span, "product_name").groupBy("product_name", "first_month", "last_month", "active_months").agg(
+    sums = spanned.groupBy("product_name", "first_month", "last_month", "active_months").agg(
         money_sum(F.when(first_year, F.col("revenue"))).alias("revenue_first_year"),
         money_sum(F.when(last_year, F.col("revenue"))).alias("revenue_last_year"),
     )
@@ -855,3 +864,29 @@ SELECT product_name, first_month, last_month, active_months, revenue_first_year,
        (revenue_last_year - revenue_first_year) / nullif(revenue_first_year, 0) * 100 AS trend_pct
 FROM s
 """
+
+
+def warehouse_channel_mix(lines: DataFrame) -> DataFrame:
+    """Revenue per warehouse and channel, with the channel's share of its warehouse's revenue."""
+    grouped = (
+        lines.filter(F.col("warehouse_code").isNotNull() & F.col("channel").isNotNull())
+        .groupBy("warehouse_code", "channel")
+        .agg(money_total("revenue").alias("exact"))
+    )
+    total = F.sum("exact").over(Window.partitionBy("warehouse_code"))
+    shares = grouped.select(
+        "warehouse_code", "channel", F.col("exact").cast("double").alias("revenue"),
+        percent(F.col("exact").cast("double"), total.cast("double")).alias("share_pct"),
+    )
+    return shares.withColumn("share_label", format_percent(F.bround("share_pct", 1)))
+
+
+WAREHOUSE_CHANNEL_MIX_SQL = ANALYSIS_LINES_CTE + """,
+g AS (SELECT warehouse_code, channel, coalesce(sum(CAST(revenue AS DECIMAL(38,10))), 0) AS exact
+      FROM analysis_lines WHERE warehouse_code IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT warehouse_code, channel, CAST(exact AS DOUBLE) AS revenue,
+             CAST(exact AS DOUBLE) / nullif(CAST(sum(exact) OVER (PARTITION BY warehouse_code) AS DOUBLE), 0) * 100
+               AS share_pct
+      FROM g)
+SELECT *, printf('%.1f%%', round_even(share_pct, 1)) AS share_label FROM s
+"""

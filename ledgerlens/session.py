@@ -41,12 +41,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    """An integer session setting, or the default when it is unset."""
-    value = spark.conf.get(key, None)
-    return default if value in (None, "") else int(value)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a DataFrame once to the shared checkpoint folder and read it back.
 

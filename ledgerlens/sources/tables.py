@@ -21,9 +21,7 @@ SALES_TABLES = (
 )
 
 
-# Expected columns of each source table. Reading with a declared schema
-# skips schema inference (a footer read per table on the Spark driver) and
-# fails fast when a source changes shape.
+# Expected columns of each source table. A table that lacks one isn't read.
 SCHEMAS = {
     "order_lines": (
         "order_number string, order_date timestamp_ntz, customer_name_index bigint, channel string, "
@@ -59,7 +57,11 @@ def read_table(spark: SparkSession, folder: str, name: str, infer: bool = False)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if infer or name not in SCHEMAS:
         return spark.read.parquet(path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    missing = set(declared.columns).difference(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return declared
 
 
 @dataclass(frozen=True)

@@ -200,17 +200,26 @@ def _as_timestamp(text: F.Column) -> F.Column:
     return F.when(serial.isNotNull(), from_serial).otherwise(F.try_to_timestamp(text).cast("timestamp_ntz"))
 
 
+def _checked(text: F.Column, typed: F.Column, label: str, kind: str) -> F.Column:
+    """The typed value; a text that has none stops the job instead of turning into a null."""
+    problem = F.concat(F.lit(f"{label}: not a {kind}: "), text)
+    return F.when(text.isNotNull() & typed.isNull(), F.raise_error(problem).cast(kind)).otherwise(typed)
+
+
 def typed_sheet(table: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
-    """Cast a text sheet to typed columns: (header label, output name, type)."""
+    """Cast a text sheet to typed columns: (header label, output name, type).
+
+    A cell that doesn't fit its type raises an error; an absent one is null.
+    """
     out = []
     for label, name, kind in columns:
         c = F.col(f"`{label}`")
         if kind == "timestamp_ntz":
-            out.append(_as_timestamp(c).alias(name))
+            out.append(_checked(c, _as_timestamp(c), label, kind).alias(name))
         elif kind == "string":
             out.append(c.alias(name))
         elif kind == "boolean":
-            out.append(F.upper(c).try_cast("boolean").alias(name))
+            out.append(_checked(c, F.upper(c).try_cast("boolean"), label, kind).alias(name))
         else:
-            out.append(c.try_cast(kind).alias(name))
+            out.append(_checked(c, c.try_cast(kind), label, kind).alias(name))
     return table.select(*out)

@@ -10,6 +10,8 @@ records appear once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,9 @@ def stream_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    rel = F.regexp_extract(F.col("_metadata.file_path"), _escape(root) + "/(.*)$", 1)
+    # Spark gives file paths as URIs: escaped, and with one or three slashes after the scheme.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_extract(path, _escape(re.sub(r"^[A-Za-z][\w+.-]*:/+", "/", root)) + "/(.*)$", 1)
     return raw.select(rel.alias("path"), F.col("value").alias("content"))
 
 

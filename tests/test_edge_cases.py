@@ -200,3 +200,50 @@ def test_profit_cost_basis(spark):
     assert per_unit == [(70.0, 70.0), (-1.0, None)]
     with pytest.raises(ValueError):
         sales.with_profit(df, "per_line")
+
+
+def test_export_records_of_any_length_and_unclosed_quotes():
+    from ledgerlens.sources.game_csv import UNCLOSED, file_records
+
+    # Made-up export: a very long field, then a record cut inside a quoted field.
+    content = 'AppID,Name\r\n1,"' + "x" * 200_000 + '"\r\n2,"cut\r\n3,plain\r\n'
+    long, cut = file_records("f.csv", content, ["app_id", "name"])
+    assert len(long[4][1]) == 200_000
+    assert cut[2] == UNCLOSED and cut[4] is None
+
+
+def test_a_missing_source_column_is_an_error(spark, tmp_path):
+    from ledgerlens.sources.tables import read_table
+
+    spark.range(3).withColumnRenamed("id", "customer_no").write.parquet(str(tmp_path / "customers.parquet"))
+    with pytest.raises(ValueError, match="customer_index, customer_names"):
+        read_table(spark, str(tmp_path), "customers")
+
+
+def test_a_bad_workbook_cell_is_an_error(spark):
+    from ledgerlens.sources.workbook import typed_sheet
+
+    sheet = spark.createDataFrame([("12",), (None,), ("12x",)], "Amount string")
+    with pytest.raises(Exception, match="not a bigint: 12x"):
+        typed_sheet(sheet, [("Amount", "amount", "bigint")]).collect()
+
+
+def test_concentration_of_very_large_revenue(spark):
+    from ledgerlens.plans.sales_reports import concentration
+
+    lines = spark.createDataFrame([("a", 3e17), ("b", 1e17)], "channel string, revenue double")
+    row = concentration(lines, ["channel"]).first()
+    assert row["hhi"] == pytest.approx(0.625)
+
+
+def test_small_order_counts_are_estimated_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.plans.sales_reports import state_orders_approx
+
+    orders = spark.range(5000).select(
+        F.col("id").cast("string").alias("state_code"), F.lit(1.0).alias("revenue"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.col("id") % 10), lambda i: F.concat_ws("-", "id", i))).alias("order_number"),
+    )
+    exact = F.col("state_code").cast("int") % 10 + 1
+    assert state_orders_approx(orders).where(F.abs(F.col("approx_order_count") - exact) > 0.05 * exact).count() == 0

@@ -36,12 +36,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_large_dimensions_are_not_broadcast(spark, small_dir):
-    # Every dimension has more than 10 rows, so none carries a broadcast hint;
-    # with Spark's own size-based broadcast off, all five lookups shuffle.
+    # No lookup carries a hint: with no size allowed, all five shuffle.
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        lines = sales.analysis_lines(sales.sales_fact(load_sales_tables(spark, small_dir), max_broadcast_rows=10))
+        lines = sales.analysis_lines(sales.sales_fact(load_sales_tables(spark, small_dir)))
         tree = plan_of(sales_reports.monthly_revenue(lines)).split("\n\n")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
@@ -72,24 +71,23 @@ def test_stored_sales_table_prunes_years(spark, small_dir):
     assert only_2016.count() == stored.filter(F.year("order_date") == 2016).count()
 
 
-def test_unbroadcast_lookups_salt_hot_keys_and_keep_results(spark, odd_dir):
+def test_unbroadcast_lookups_keep_results(spark, odd_dir):
     from compare import assert_same_rows
     from conftest import duck_for
 
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        fact = sales.sales_fact(load_sales_tables(spark, odd_dir), max_broadcast_rows=0)
+        fact = sales.sales_fact(load_sales_tables(spark, odd_dir))
         tree = plan_of(fact).split("\n\n")[0]
-        assert "BroadcastHashJoin" not in tree and "Generate" in tree
+        assert "BroadcastHashJoin" not in tree
         assert_same_rows(fact, duck_for(odd_dir), sales.SALES_FACT_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_hot_key_detection(spark):
-    from ledgerlens.operators import relational
-
-    rows = [(1,)] * 300 + [(i,) for i in range(2, 800)] + [(None,)] * 50
-    df = spark.createDataFrame(rows, "k long")
-    assert relational.hot_keys(df, "k", share=0.1) == [1]
+def test_lifecycle_and_growth_scan_the_lines_once(spark, small_dir):
+    lines = sales.analysis_lines(sales.sales_fact(load_sales_tables(spark, small_dir)))
+    for report in (sales_reports.product_lifecycle, sales_reports.yearly_revenue_growth):
+        tree = plan_of(report(lines))
+        assert tree.count("order_lines.parquet") == 1

@@ -36,6 +36,7 @@ CASES = {
     "top_states_orders": (sales_jobs.top_states_orders, sales_reports.TOP_STATES_ORDERS_SQL),
     "bottom_states_revenue": (sales_jobs.bottom_states_revenue, sales_reports.BOTTOM_STATES_REVENUE_SQL),
     "bottom_states_orders": (sales_jobs.bottom_states_orders, sales_reports.BOTTOM_STATES_ORDERS_SQL),
+    "warehouse_channel_mix": (sales_jobs.warehouse_channel_mix, sales_reports.WAREHOUSE_CHANNEL_MIX_SQL),
     "channel_margin": (sales_jobs.channel_margin, sales_reports.CHANNEL_MARGIN_SQL),
     "region_revenue": (sales_jobs.region_revenue, sales_reports.REGION_REVENUE_SQL),
     "top_products_profit": (sales_jobs.top_products_profit, sales_reports.TOP_PRODUCTS_PROFIT_SQL),
@@ -77,6 +78,7 @@ CASES = {
     "customer_order_frequency": (sales_jobs.customer_order_frequency, sales_reports.CUSTOMER_ORDER_FREQUENCY_SQL),
     "channel_seasonality": (sales_jobs.channel_seasonality, sales_reports.CHANNEL_SEASONALITY_SQL),
     "product_lifecycle": (sales_jobs.product_lifecycle, sales_reports.PRODUCT_LIFECYCLE_SQL),
+    "games_publisher_price_mix": (games.publisher_price_mix_job, games.PUBLISHER_PRICE_MIX_SQL),
     "games_developer_leaderboard": (games.developer_leaderboard_job, games.DEVELOPER_LEADERBOARD_SQL),
 }
 
