@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.plans import games, sales_jobs, wholesale
+from ledgerlens.plans import branch_workbooks, game_refresh, games, sales_jobs, sales_planning, wholesale, wholesale_dataset
 from ledgerlens.sources import game_csv
 from ledgerlens.sources.csv_io import read_csv, write_csv
 
@@ -62,11 +62,22 @@ JOBS = {
     "sales.product_warehouse": sales_jobs.product_warehouse,
     "sales.product_lifecycle": sales_jobs.product_lifecycle,
     "sales.geo_customers": sales_jobs.geo_customers,
+    "sales.line_audit": sales_planning.line_audit_job,
+    "sales.product_forecast": sales_planning.product_forecast_job,
+    "sales.revenue_bridge": sales_planning.revenue_bridge_job,
+    "sales.product_companions": sales_planning.product_companions_job,
+    "sales.price_response": sales_planning.price_response_job,
+    "sales.branch_workbooks": branch_workbooks.consolidate_job,
+    "sales.workbook_sheets": branch_workbooks.load_job,
+    "wholesale.clean_dataset": wholesale_dataset.dataset_clean_job,
+    "wholesale.load_dataset": wholesale_dataset.dataset_load_job,
+    "wholesale.sales_view": wholesale_dataset.sales_view_job,
     "wholesale.revenue_by_month": wholesale.revenue_by_month_job,
     "wholesale.top_customers": wholesale.top_customers_job,
     "wholesale.top_margin_products": wholesale.top_margin_products_job,
     "wholesale.below_avg_margin": wholesale.below_avg_margin_job,
     "wholesale.kpis": wholesale.kpi_card_job,
+    "games.refresh_catalog": game_refresh.refresh_job,
     "games.clean_catalog": games.catalog_clean_job,
     "games.header_shift": games.header_shift_job,
     "games.missing_report": games.missing_report_job,

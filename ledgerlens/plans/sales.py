@@ -13,16 +13,14 @@ Stages, each a lazy DataFrame:
 4. ``analysis_lines``: the sales table without the incomplete year, with
    line profit and profit margin (21 columns). Every sales report reads it.
 
-The dimension tables are broadcast when a bounded count proves them small;
-otherwise the joins shuffle, with the lines' hot keys (found from a sample of
-the key columns) salted over several partitions. Filters
-on ``order_date`` compare the raw column with timestamps, so they reach the
+Spark broadcasts a lookup table whose files are small and shuffles the others;
+adaptive execution splits the partitions of hot keys. Filters on ``order_date`` compare the raw column with timestamps, so they reach the
 Parquet scan of the order lines through the left joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import in_year, not_in_year, ratio
@@ -112,20 +110,25 @@ def joined_lines(tables: SalesTables) -> DataFrame:
     return _joined(tables, dimensions(tables)).select(*[n for n, _ in JOINED_COLUMNS])
 
 
-def sales_fact(tables: SalesTables, budget_year: int = BUDGET_YEAR) -> DataFrame:
-    """The cleaned 19-column sales table, all years, duplicate lines kept."""
-    dims = dimensions(tables)
-    with_budget = lookup(_joined(tables, dims), dims["budgets"], "product_name", "budget_product_name")
-    return with_budget.select(
-        "order_number", "order_date", "channel", "warehouse_code", "order_quantity", "unit_price",
+def fact_columns(budget_year: int = BUDGET_YEAR) -> list[Column]:
+    """The sales table's 19 columns, from lines joined to their lookups and budgets."""
+    return [
+        *map(F.col, ("order_number", "order_date", "channel", "warehouse_code", "order_quantity", "unit_price")),
         F.col("line_total").alias("revenue"),
         F.col("total_unit_cost").alias("cost"),
         F.col("customer_names").alias("customer_name"),
-        "product_name", "name", "county", "state_code", "state", "type", "region",
+        *map(F.col, ("product_name", "name", "county", "state_code", "state", "type", "region")),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("long"),
         F.when(in_year("order_date", budget_year), F.col("budget_value")).alias("budget"),
-    )
+    ]
+
+
+def sales_fact(tables: SalesTables, budget_year: int = BUDGET_YEAR) -> DataFrame:
+    """The cleaned 19-column sales table, all years, duplicate lines kept."""
+    dims = dimensions(tables)
+    with_budget = lookup(_joined(tables, dims), dims["budgets"], "product_name", "budget_product_name")
+    return with_budget.select(*fact_columns(budget_year))
 
 
 def with_profit(df: DataFrame, cost_basis: str = "as_given") -> DataFrame:

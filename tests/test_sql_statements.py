@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck_for
-from ledgerlens.plans import games, sales_jobs, sales_reports, wholesale
+from ledgerlens.plans import games, sales_jobs, sales_planning, sales_reports, wholesale
 
 CASES = {
     "state_header_fix": (sales_jobs.state_header_fix, sales_jobs.STATE_HEADER_FIX_SQL),
@@ -78,6 +78,11 @@ CASES = {
     "customer_order_frequency": (sales_jobs.customer_order_frequency, sales_reports.CUSTOMER_ORDER_FREQUENCY_SQL),
     "channel_seasonality": (sales_jobs.channel_seasonality, sales_reports.CHANNEL_SEASONALITY_SQL),
     "product_lifecycle": (sales_jobs.product_lifecycle, sales_reports.PRODUCT_LIFECYCLE_SQL),
+    "line_audit": (sales_planning.line_audit_job, sales_planning.LINE_AUDIT_SQL),
+    "product_forecast": (sales_planning.product_forecast_job, sales_planning.PRODUCT_FORECAST_SQL),
+    "revenue_bridge": (sales_planning.revenue_bridge_job, sales_planning.REVENUE_BRIDGE_SQL),
+    "product_companions": (sales_planning.product_companions_job, sales_planning.PRODUCT_COMPANIONS_SQL),
+    "price_response": (sales_planning.price_response_job, sales_planning.PRICE_RESPONSE_SQL),
     "games_publisher_price_mix": (games.publisher_price_mix_job, games.PUBLISHER_PRICE_MIX_SQL),
     "games_developer_leaderboard": (games.developer_leaderboard_job, games.DEVELOPER_LEADERBOARD_SQL),
 }
