@@ -1,12 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words, each weighing as much as it has letters, because long
-words tell more. For each of ``SAMPLES`` samples, every word draws two numbers
+A text is a bag of words. A word weighs as much as it has letters, because long
+words tell more, times the number of its occurrences. For each of ``SAMPLES`` samples, every word draws two numbers
 from a gamma distribution and one from a uniform one, all fixed by a hash of
 the word. The draws turn its weight into a level and a rank, and the sample is
 the word and level of the lowest rank. Two texts agree on a sample with a
-chance equal to their generalised Jaccard similarity: the weight of their
-common words over the weight of all their words.
+chance equal to their generalised Jaccard similarity: over all words, the sum of
+the lower of both weights over the sum of the higher.
 
 Everything is Spark SQL. Rank and sampled value share one 64-bit number, so a
 sample is a plain minimum.
@@ -25,17 +25,23 @@ from ledgerlens.llm.tables import read_table, stored
 SAMPLES = 48
 # Bits of a sample that name the sampled word and level; the rank has those above.
 NAME_BITS = 26
+# A word and its repeats in a sorted text. The possessive loop needs no stack, however long the run.
+RUN = r"([^ ]+)(?: \1(?![^ ]))*+"
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """The fingerprint of each text (column ``text``), as a string of four hexadecimal digits per sample.
 
-    ``keys`` tell the texts apart; rows that share them count as one text. A
-    table already partitioned by some of the keys isn't shuffled. A null text
-    counts as empty, and all texts without words have one fingerprint.
+    ``keys`` tell the texts apart; rows that share them count as one text, in
+    which a word occurs as often as in the row that has it most. A table already
+    partitioned by some of the keys isn't shuffled. A null text counts as empty,
+    and all texts without words have one fingerprint.
     """
-    words = F.array_distinct(F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t\r", "   "), " "))
-    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"), F.log(F.length("word") + F.lit(1.0)).alias("weight"))
+    words = F.sort_array(F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t\r", "   "), " "))
+    runs = F.regexp_extract_all(F.array_join(words, " "), F.lit(RUN), F.lit(0))
+    terms = texts.select(*keys, F.explode_outer(runs).alias("run")).select(*keys, F.coalesce("run", F.lit("")).alias("run"))
+    # With the spaces between, a run is as long as its words with one more letter each, less one.
+    terms = terms.select(*keys, F.xxhash64(F.substring_index("run", " ", 1)).alias("term"), F.log(F.length("run") + F.lit(1.0)).alias("weight"))
 
     def sample(k: int) -> Column:
         bits = F.xxhash64(F.lit(k), "term")

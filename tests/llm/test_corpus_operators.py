@@ -163,12 +163,26 @@ def test_fingerprints_estimate_weighted_jaccard(docs):
     for i, text in enumerate(texts):
         text, other = text or "", texts[i - 1] or ""
         cut = len(text) // 3
-        a, b = ({*re.split("[ \n\t\r]", t)} for t in (text, text[: len(text) - cut] + other[:cut]))
-        off.append(rows[i].near_edited - sum(len(w) + 1 for w in a & b) / sum(len(w) + 1 for w in a | b))
+        off.append(rows[i].near_edited - weighted_jaccard(text, text[: len(text) - cut] + other[:cut]))
     assert abs(np.mean(off)) < 0.04 and np.std(off) < 0.12
     assert rows[60].fingerprint == rows[61].fingerprint
 
 
+def weighted_jaccard(*texts: str) -> float:
+    a, b = (Counter(t.split() or [""]) for t in texts)
+    return sum((len(w) + 1) * n for w, n in (a & b).items()) / sum((len(w) + 1) * n for w, n in (a | b).items())
+
+
+def test_fingerprints_tell_how_often_words_occur(docs):
+    pairs = [(f"from{i} to{i}", f"to{i} " + f"from{i} " * (1 + i % 4)) for i in range(80)] + [("from", "from " * 30000), (" \n ", "")]
+    prints = weighted_minhash.fingerprints(docs([t for pair in pairs for t in pair]), "doc_id")
+    odd = prints.select((F.col("doc_id") - 1).alias("doc_id"), F.col("fingerprint").alias("other"))
+    near = [r[0] for r in prints.join(odd, "doc_id").where("doc_id % 2 = 0").orderBy("doc_id").select(weighted_minhash.likeness(F.col("fingerprint"), F.col("other"))).collect()]
+    for n in range(4):
+        assert np.mean(near[n:80:4]) == pytest.approx(np.mean([weighted_jaccard(*pair) for pair in pairs[n:80:4]]), abs=0.06)
+    assert near[80] < 0.1 and near[81] == 1
+
+
 def test_url_rules_and_models(spark):
     known = [f"https://a{i}.Example.org/x?q#/es/" for i in range(30)] + [f"http://b{i}.shop.com/de/{i}" for i in range(30)]
     other = ["http://example.org/es/1", "http://example.org", "nothing", None, "ftp://x.net/de/3#a", "https://a7.example.net/x", "https://a7.example.net/x"]
