@@ -202,6 +202,13 @@ def test_licenses_need_their_sentences_in_order(docs):
     assert all(any(m in s.lower() for m in licenses.MARKS) for texts in licenses.SENTENCES.values() for s in texts)
 
 
+def test_every_license_is_found_by_its_own_sentences(docs):
+    cases = [(licence, ".\n".join(licenses.SENTENCES[name][way % len(licenses.SENTENCES[name])] for name in names) + ".") for licence, names in licenses.RULES for way in range(max(len(licenses.SENTENCES[name]) for name in names))]
+    found = [r.licenses.split(",") for r in sorted(licenses.find_licenses(docs([text for _, text in cases])).collect())]
+    assert [case for case, names in zip(cases, found, strict=True) if case[0] not in names] == []
+    assert all(len(names) == 1 for (licence, _), names in zip(cases, found, strict=True) if licence != "BSD-3-Clause")
+
+
 def test_threads_follow_quotations(spark):
     # A made-up thread: 1 and 2 answer 0, 3 answers 2 with a nested quotation.
     rows = [
