@@ -89,8 +89,9 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("all rights reserved", ["reserved"]),
 ]
-# Every known sentence has one of these; texts without them aren't cut up.
-MARKS = ["licen", "permission", "redistribut", "public license", "rights reserved", "copyright notice", "cc0", "waived all copyright"]
+# Every known sentence has one of these; texts without them aren't cut up. Marks are
+# single words or parts of them, so it doesn't matter what lies between words.
+MARKS = ["licen", "permission", "redistribut", "reserved", "copyright", "cc0"]
 
 
 def normalised(sentence: Column) -> Column:

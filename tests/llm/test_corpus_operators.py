@@ -196,9 +196,9 @@ def test_url_rules_and_models(spark):
 
 def test_licenses_need_their_sentences_in_order(docs):
     bsd = [licenses.SENTENCES[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary")]
-    texts = [*ODD, "Text.\nReleased under the\nMIT License.", ". ".join(bsd), ". ".join(reversed(bsd)), "We have a licence to sell. ALL RIGHTS RESERVED!"]
+    texts = [*ODD, "Text.\nReleased under the\nMIT License.", ". ".join(bsd), ". ".join(reversed(bsd)), "We have a licence to sell. ALL RIGHTS RESERVED!", "All rights\n reserved."]
     found = [r.licenses for r in sorted(licenses.find_licenses(docs(texts)).collect())]
-    assert found == [""] * 8 + ["MIT", "BSD-2-Clause", "", "all rights reserved"]
+    assert found == [""] * 8 + ["MIT", "BSD-2-Clause", "", "all rights reserved", "all rights reserved"]
     assert all(any(m in s.lower() for m in licenses.MARKS) for texts in licenses.SENTENCES.values() for s in texts)
 
 
