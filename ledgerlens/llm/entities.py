@@ -7,11 +7,13 @@ adds those.
 
 Its nodes are the words that hold a digit or an at-sign; other words can't be
 personal data of these kinds. A node's label depends on the shape of the word,
-on the neighbouring node if only a space lies between (the chain), and on
-earlier nodes of the document with the same or a similar value, however far
-away (the skips). The potentials are learned factor by factor from counts over
+on the neighbouring node if only a space lies between (the chain), and on all
+nodes of the document with the same or a similar value, however far away (the
+skips). These are linked through one node that stands for the value, so distance
+doesn't weaken the evidence. The potentials are learned factor by factor from counts over
 all documents, with the patterns' spans as labels. Loopy message passing then
-weighs all evidence of a document; words that a pattern found keep their label.
+weighs all evidence of a document until the chances settle; words that a pattern
+found keep their label, and so do their values.
 """
 
 from __future__ import annotations
@@ -48,7 +50,8 @@ RUN = re.compile(r"(.)\1*")
 
 # Hashed word shapes; bounds the model.
 SHAPES = 1 << 16
-ROUNDS = 8
+# Message passing ends when no message changes by more than this.
+SETTLED = 1e-3
 # Chance of a label at which a span is added, and the digits it needs besides.
 SURE = 0.9
 LEAST_DIGITS = 7
@@ -96,7 +99,12 @@ def shape(word: str) -> int:
 
 @dataclass
 class Graph:
-    """Nodes and edges of some documents; edges point from the earlier node to the later."""
+    """Nodes and edges of some documents.
+
+    Chain edges point from the earlier node to the later, skip edges from a node
+    to its value. A value has the label that a pattern gave one of its nodes;
+    values that occur once have no edge.
+    """
 
     document: list[int]
     start: list[int]
@@ -105,13 +113,14 @@ class Graph:
     label: list[int]
     chain: list[tuple[int, int]]
     skip: list[tuple[int, int]]
+    value_label: list[int]
 
 
 def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
     """The random field of documents, each linked only within itself."""
-    g = Graph([], [], [], [], [], [], [])
+    g = Graph([], [], [], [], [], [], [], [])
     for document, (text, found) in enumerate(zip(texts, spans, strict=True)):
-        last_seen: dict[str, int] = {}
+        alike: dict[str, list[int]] = {}
         at, past, by_start = 0, 0, sorted((start, end, kind) for kind, start, end in found)
         for word in MARKED.finditer(text):
             start, end, node = word.start(), word.end(), len(g.start)
@@ -125,46 +134,65 @@ def build_graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Gr
             value = text[start:end].lower()
             digits = "".join(filter(str.isdigit, value))
             # Equal words are alike, and so are numbers that end in the same seven digits.
-            for key in {value, digits[-LEAST_DIGITS:]} if len(digits) >= LEAST_DIGITS else {value}:
-                if key in last_seen:
-                    g.skip.append((last_seen[key], node))
-                last_seen[key] = node
+            alike.setdefault(digits[-LEAST_DIGITS:] if len(digits) >= LEAST_DIGITS else value, []).append(node)
             g.document.append(document)
             g.start.append(start)
             g.end.append(end)
             g.shape.append(shape(value))
             g.label.append(label)
             past = end
+        for nodes in alike.values():
+            if len(nodes) > 1:
+                g.skip += [(node, len(g.value_label)) for node in nodes]
+                g.value_label.append(next((g.label[node] for node in nodes if g.label[node]), 0))
     return g
 
 
 @dataclass
 class Potentials:
-    """Log potentials: by shape and label, and by the labels of chain and skip neighbours."""
+    """Log potentials: by shape and label, by the labels of chain and skip neighbours, and by a value's label."""
 
     shapes: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    values: np.ndarray
 
 
 def label_chances(g: Graph, model: Potentials) -> np.ndarray:
-    """Each node's chance of each label after loopy message passing; found labels are certain."""
-    label = np.array(g.label, dtype=np.int64)
+    """Each node's chance of each label after loopy message passing; found labels are certain.
+
+    The occurrences of a value say much the same, so together they tell it as
+    much as one. Steps shrink slowly, which also settles messages that swing.
+    """
+    nodes, label = len(g.label), np.array(g.label + g.value_label, dtype=np.int64)
     known = np.full((len(label), LABELS), -30.0)
     known[np.arange(len(label)), label] = 0
-    own = np.where(label[:, None] > 0, known, model.shapes[np.array(g.shape, dtype=np.int64)])
-    pairs = np.array(g.chain + g.skip, dtype=np.int64).reshape(-1, 2)
-    tables = np.concatenate([np.repeat(model.chain[None], len(g.chain), 0), np.repeat(model.skip[None], len(g.skip), 0)])
+    free = np.concatenate([model.shapes[np.array(g.shape, dtype=np.int64)], np.repeat(model.values[None], len(g.value_label), 0)])
+    own = np.where(label[:, None] > 0, known, free)
+    chain, skip = (np.array(edges, dtype=np.int64).reshape(-1, 2) for edges in (g.chain, g.skip))
+    share = 1 / np.bincount(skip[:, 1], minlength=1)[skip[:, 1]]
+    pairs = np.concatenate([chain, skip + [0, nodes]])
+    tables = np.concatenate([np.repeat(model.chain[None], len(chain), 0), np.repeat(model.skip[None], len(skip), 0)])
     source, target = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
     tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
-    back = np.roll(np.arange(len(source)), len(pairs))
-    messages = np.zeros((len(source), LABELS))
-    belief = own
-    for _ in range(ROUNDS if len(source) else 0):
-        sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + tables, axis=1)
-        messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
-        belief = own.copy()
-        np.add.at(belief, target, messages)
+    weight = np.concatenate([np.ones(len(chain)), share, np.ones(len(pairs))])[:, None]
+    document = np.array(g.document, dtype=np.int64)[np.concatenate([pairs[:, 0], pairs[:, 0]])]
+    belief, messages, step = own.copy(), np.zeros((len(source), LABELS)), 0.5
+    while len(source):
+        # The two directions of an edge lie half the edges apart.
+        back = np.roll(messages, len(source) // 2, axis=0)
+        sent = np.logaddexp.reduce((belief[source] - back)[:, :, None] + tables, axis=1)
+        change = step * (weight * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True)) - messages)
+        messages += change
+        np.add.at(belief, target, change)
+        step *= 0.995
+        # Documents are independent: those that have settled are done.
+        moving = np.zeros(document.max() + 1, dtype=bool)
+        moving[document[np.abs(change).max(axis=1) > SETTLED]] = True
+        going = moving[document]
+        if not going.all():
+            source, target, tables, weight, document, messages = (x[going] for x in (source, target, tables, weight, document, messages))
+    belief = belief[:nodes]
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 
@@ -198,10 +226,10 @@ def learn(docs: DataFrame) -> Potentials:
         for batch in batches:
             texts = [text or "" for text in batch["text"].to_pylist()]
             g = build_graph(texts, [pattern_spans(text) for text in texts])
-            unsure = {a if g.label[b] else b for a, b in g.skip if (g.label[a] > 0) != (g.label[b] > 0)}
+            unsure = {node for node, value in g.skip if g.value_label[value] and not g.label[node]}
             counts.update(("shape", s, label) for node, (s, label) in enumerate(zip(g.shape, g.label, strict=True)) if node not in unsure)
-            for factor, edges in (("chain", g.chain), ("skip", g.skip)):
-                counts.update((factor, g.label[a], g.label[b]) for a, b in edges if a not in unsure and b not in unsure)
+            counts.update(("chain", g.label[a], g.label[b]) for a, b in g.chain if a not in unsure and b not in unsure)
+            counts.update(("skip", g.label[node], g.value_label[value]) for node, value in g.skip if node not in unsure)
         factor, a, b = zip(*counts, strict=True) if counts else ([], [], [])
         yield pa.RecordBatch.from_pydict({"factor": factor, "a": a, "b": b, "n": list(counts.values())}, schema=pa.schema([("factor", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 
@@ -218,7 +246,7 @@ def learn(docs: DataFrame) -> Potentials:
         joint /= joint.sum()
         alone = joint.sum(axis=1)
         pairs.append(np.log(joint / np.outer(alone, alone)))
-    return Potentials(np.log(shapes / shapes.sum(axis=1, keepdims=True)), *pairs)
+    return Potentials(np.log(shapes / shapes.sum(axis=1, keepdims=True)), *pairs, np.log(alone))
 
 
 def find(texts: list[str], model: Potentials) -> tuple[list, list]:

@@ -128,6 +128,14 @@ def test_personal_data_patterns_and_additions(docs):
     assert [r.text for r in clean[:8]] == ODD
 
 
+def test_repeats_of_personal_data_are_found_at_any_distance(docs):
+    # Made-up personal data: phone numbers whose short forms are written like order numbers.
+    texts = [f"call +1 415 555{i:04d} today, +1 415 555{i:04d} at night" + f", or 555-{i:04d} later" * (60 if i < 10 else 1) for i in range(200)]
+    texts += ["room 12, " * 3000, "ab1@example.org, 10.0.0.1, 4111111111111111, " * 100, "order 777-1234, " * 5, *[f"order 777-{i:04d}" for i in range(10)]]
+    rows = sorted(entities.find_entities(docs(texts)).collect())
+    assert [r.spans.count("phone:") for r in rows] == [62] * 10 + [3] * 190 + [0] * 13
+
+
 def test_poisson_counts_invert_the_distribution(spark):
     rows = spark.range(40000).select(*(mixing.poisson_quantile(mixing.uniform("id", seed=3), F.lit(m)).alias(f"m{i}") for i, m in enumerate((0.0, 0.3, 4.0, 2500.0))))
     stats = rows.agg(*(f(c) for c in rows.columns for f in (F.avg, F.variance))).first()
