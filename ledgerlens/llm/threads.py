@@ -2,8 +2,11 @@
 
 A reply repeats what it answers behind ``>`` signs, one more for each level.
 Lines are parsed into levels; the lines without a sign are a message's own
-text. Every quoted line of the first level is hashed and looked up among the
-own lines of earlier messages, which gives the message that is answered. The
+text. Lines of one level up to an empty one or one of another level are a
+passage. The sentences of every passage quoted at the first level are hashed and
+looked up among those of earlier messages' own text, which gives the message that
+is answered, also if the quotation was wrapped anew. Single lines are looked up
+too, for passages quoted in part. The
 links are followed to the first message of the conversation, and each message
 is returned without quotations, with its place in the reply order.
 """
@@ -28,24 +31,46 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
-def line_key(line: Column) -> Column:
-    """A hash of a line's letters and digits, null if it has none: mail programs rewrap and restyle quotations."""
-    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", "")
-    return F.when(plain != "", F.xxhash64(plain))
+def passages(text: Column, level: int) -> Column:
+    """The passages of a text at a quote level, with their line breaks."""
+    lines = F.transform(quoted_lines(text), lambda q: F.when(q["level"] == level, q["line"]).otherwise(""))
+    return F.split(F.array_join(lines, "\n"), r"\n\s*\n")
+
+
+def passage_keys(passage: Column) -> Column:
+    """Hashes of a passage's sentences (``whole``) and of its other lines.
+
+    Only letters and digits count: mail programs rewrap and restyle quotations.
+    """
+
+    def keys(ends: str) -> Column:
+        plain = F.transform(F.split(F.lower(passage), ends), lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", ""))
+        return F.array_distinct(F.transform(F.filter(plain, lambda part: part != ""), lambda part: F.xxhash64(part)))
+
+    def marked(found: Column, whole: bool) -> Column:
+        return F.transform(found, lambda key: F.struct(key.alias("key"), F.lit(whole).alias("whole")))
+
+    sentences = keys(r"(?<=[.!?])\s+")
+    return F.concat(marked(sentences, True), marked(F.array_except(keys(r"\n"), sentences), False))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message that each message answers: ``conv_id``, ``turn``, ``parent`` (null for none).
 
-    One row per distinct (``conv_id``, ``turn``) without nulls. An own line
-    counts for the earliest message that has it, so a repeated line has one
-    origin; of the messages quoted at the first level, the latest is answered.
+    One row per distinct (``conv_id``, ``turn``) without nulls. An own sentence
+    or line counts for the earliest message that has it, so a repeated one has
+    one origin. A passage's lines count only if none of its sentences is found,
+    as a wrapped line may be a few common words. Of the messages quoted at the
+    first level, the latest is answered.
     """
-    lines = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(quoted_lines(F.col("text"))).alias("q"))
-    keyed = stored(lines.select("conv_id", "turn", F.col("q.level").alias("level"), line_key(F.col("q.line")).alias("key")).where("level < 2"), "threads")
+    named = messages.where("conv_id is not null and turn is not null")
+    levels = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), passages(F.col("text"), level).alias("passages")) for level in (0, 1)))).alias("q")
+    parts = named.select("conv_id", "turn", levels).select("conv_id", "turn", "q.level", F.posexplode("q.passages").alias("place", "passage"))
+    keyed = stored(parts.select("conv_id", "turn", "level", "place", F.explode_outer(passage_keys(F.col("passage"))).alias("k")).select("conv_id", "turn", "level", "place", "k.key", "k.whole"), "threads")
     origins = keyed.where("level = 0 and key is not null").groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
     quotes = keyed.where("level = 1 and key is not null").join(origins, ["conv_id", "key"]).where("origin < turn")
-    parents = quotes.groupBy("conv_id", "turn").agg(F.max("origin").alias("parent"))
+    answered = quotes.groupBy("conv_id", "turn", "place").agg(F.coalesce(F.max(F.when(F.col("whole"), F.col("origin"))), F.max("origin")).alias("origin"))
+    parents = answered.groupBy("conv_id", "turn").agg(F.max("origin").alias("parent"))
     return keyed.groupBy("conv_id", "turn").agg(F.count("*").alias("lines")).drop("lines").join(parents, ["conv_id", "turn"], "left")
 
 

@@ -235,6 +235,18 @@ def test_threads_follow_quotations(spark):
     )
 
 
+def test_threads_follow_rewrapped_and_partial_quotations(spark):
+    # A made-up thread: 2 wraps the line of 0 that it quotes, 3 quotes one line of 1.
+    rows = [
+        (1, 0, "a", "The harbour is closed until the storm has passed, so we meet at noon. Bring the charts."),
+        (1, 1, "b", "so we meet\n\nred lanterns\nblue lanterns\ngreen lanterns"),
+        (1, 2, "c", "> The harbour is closed until the storm has passed,\n> so we meet\n> at noon. Bring the\n> charts.\nFine."),
+        (1, 3, "a", "> blue lanterns\nHow many?"),
+    ]
+    found = threads.conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.parent for r in found} == {0: None, 1: None, 2: 0, 3: 1}
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(1500, 16))
