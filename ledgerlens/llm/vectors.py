@@ -78,6 +78,8 @@ def neighbour_graph(placed: DataFrame) -> DataFrame:
         both = ahead.unionByName(ahead.select("shard", F.col("other").alias("node"), F.col("node").alias("other")))
         around = both.groupBy("shard", F.col("node").alias("other")).agg(F.collect_set("other").alias("further"))
         further = ahead.join(around, ["shard", "other"]).select("shard", "node", "further")
+        # The neighbours found so far stay candidates, so none is lost to a worse one.
+        further = further.unionByName(graph.select("shard", "node", F.col("near").alias("further")))
         graph = further.groupBy("shard").cogroup(placed.groupBy("shard")).applyInPandas(keep_nearest, "shard long, node int, near array<int>")
     return stored(graph, "vectors")
 

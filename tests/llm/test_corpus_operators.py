@@ -263,6 +263,16 @@ def test_nearest_vectors_recall(spark):
     assert set(found) == set(range(0, 1500, 50)) and hits >= 0.9 * 300
 
 
+def test_neighbours_never_get_worse(spark, monkeypatch):
+    x = np.random.default_rng(2).normal(size=(1200, 8))
+    placed = vectors.into_shards(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    best = []
+    for rounds in (0, 1):
+        monkeypatch.setattr(vectors, "ROUNDS", rounds)
+        best.append({r.node: max(x[n] @ x[r.node] for n in r.near if n != r.node) for r in vectors.neighbour_graph(placed).collect()})
+    assert len(best[1]) == 1200 and all(best[1][node] >= likeness for node, likeness in best[0].items())
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     empty = docs([])
     results = [
