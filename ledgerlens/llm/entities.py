@@ -76,7 +76,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             spans.append((0, start, past))
         at = text.find("@", max(past, at + 1))
     for found in IP.finditer(text):
-        if found[1] and all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found[1].split(".")):
+        if found[1] and all(len(digits) < 4 and int(digits or 0) <= 255 for digits in (part.lstrip("0") for part in found[1].split("."))):
             spans.append((1, *found.span()))
     for found in CARD.finditer(text):
         digits = re.sub("[ -]", "", found[0]) if found.end() - found.start() < 40 else ""

@@ -46,7 +46,7 @@ def poisson_quantile(u: Column, mean: Column) -> Column:
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperature: float, scale: float) -> DataFrame:
-    """Mean copies per document of each ``source`` (columns ``of_source``, ``rate``)."""
+    """Mean copies per document of each ``source`` (columns ``__source``, ``__rate``)."""
     sizes = stored(docs.groupBy("source").agg(F.sum(F.length("text")).alias("chars")), "mixing")
     if weights is None:
         rated = sizes.withColumn("weight", F.pow(F.coalesce("chars", F.lit(0)).cast("double"), F.lit(temperature)))
@@ -56,7 +56,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, temperat
     total = rated.agg(F.sum("chars"), F.sum(F.when(F.col("chars") > 0, F.col("weight")))).first()
     share = F.col("weight") / F.lit(float(total[1] or math.inf))
     rate = F.when(F.col("chars") > 0, share * F.lit(scale * float(total[0] or 0)) / F.col("chars")).otherwise(F.lit(scale))
-    return stored(rated.select(F.col("source").alias("of_source"), rate.alias("rate")), "mixing")
+    return stored(rated.select(F.col("source").alias("__source"), rate.alias("__rate")), "mixing")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7, scale: float = 1.0, seed: int = 11) -> DataFrame:
@@ -73,9 +73,9 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temperature: f
     empty table gives no rows.
     """
     rates = repetition_rates(docs, weights, temperature, scale)
-    rated = docs.join(rates, docs["source"].eqNullSafe(rates["of_source"]), "left")
+    rated = docs.join(rates, docs["source"].eqNullSafe(rates["__source"]), "left")
     identity = [F.col("doc_id"), F.xxhash64("text")]
-    copies = rated.withColumn("__copies", poisson_quantile(uniform(*identity, seed=seed), F.col("rate")))
+    copies = rated.withColumn("__copies", poisson_quantile(uniform(*identity, seed=seed), F.col("__rate")))
     dealt = copies.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     dealt = dealt.withColumn("__order", F.xxhash64(F.lit(seed + 1), *identity, F.col("__copy"))).select(*docs.columns, "__order")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -176,7 +176,7 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tupl
     """How often to use which pattern, so that every piece has a place: (uses, pieces per size)."""
     # The basis starts with one pattern per size, filled with that size alone.
     basis = np.diag(room // sizes).astype(float)
-    inverse, uses = np.linalg.inv(basis), demand / (room // sizes)
+    inverse, uses = np.diag(1 / (room // sizes)), demand / (room // sizes)
     fewest = (sizes * demand).sum() / room
     for _ in range(100 * len(sizes)):  # any basis is a valid plan, so degenerate steps may end here
         if uses.sum() <= fewest * (1 + TOLERANCE):

@@ -126,8 +126,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Factorisati
     return fit(x, found["quality"].to_numpy().astype(np.float32))
 
 
-def with_score(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Add ``quality_score`` (0 to 1) to every document; all columns pass through unchanged.
+def with_score(docs: DataFrame, model: FactorisationMachine, name: str = "quality_score") -> DataFrame:
+    """Add a column ``name`` with each document's score (0 to 1); other columns pass through unchanged.
 
     A null text counts as empty; both get the score of a document without words.
     """
@@ -138,10 +138,10 @@ def with_score(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
             texts = batch[batch.schema.get_field_index("text")].cast(pa.binary()).to_pylist()
             scores = [model.score(np.stack([features(text or b"", slots) for text in texts[at : at + 256]])) for at in range(0, len(texts), 256)]
             scores = np.concatenate(scores or [np.zeros(0)]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, name])
 
-    kept = docs.drop("quality_score")
-    return kept.mapInArrow(run, kept.withColumn("quality_score", F.lit(0.0)).schema)
+    kept = docs.drop(name)
+    return kept.mapInArrow(run, kept.withColumn(name, F.lit(0.0)).schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -219,9 +219,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = first.groupBy("class_bits", "component_id").agg(F.min("text_key").alias("kept_key"))
     kept = stored(kept.select(F.col("component_id").alias("kept_id"), "kept_key"), "simhash")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["__text_key"] == kept["kept_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text_key"]).select(docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
