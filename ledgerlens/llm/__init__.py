@@ -10,6 +10,9 @@
 - ``licenses``: licence notices recognised from their sentences
 - ``threads``: quoted e-mail threads linked and formatted as conversations
 - ``vectors``: approximate nearest neighbours on a neighbour graph
+- ``infilling``: documents rearranged for fill-in-the-middle training
+- ``token_counts``: token counts of documents of any length
+- ``repair``: conversations repaired to well-formed ones at the least cost
 
 Every operator takes and returns DataFrames. Those that read their input more
 than once, or number their rows, store intermediate tables in the shared
