@@ -24,7 +24,7 @@ from ledgerlens.llm.tables import read_table, stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3; the classifier learns from the ``labels`` table."""
     labels = read_table(spark, sf_dir, "labels").where(~quality.held_out())
-    return quality.with_score(docs, quality.train(docs, labels)).where("quality_score >= 0.3").select(docs.columns)
+    return quality.with_score(docs, quality.train(docs, labels), "__quality").where("__quality >= 0.3").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
