@@ -1,11 +1,28 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result over the same files."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = [
+    "order_lines", "customers", "products", "delivery_regions", "state_sheet", "product_budgets",
+    "game_catalog", "game_csv_files",
+]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of each table in the folder."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the test tables.
+"""Shared fixtures: one local Spark session and the folders of the test tables.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -9,13 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SALES_TABLES = ["order_lines", "customers", "products", "delivery_regions", "state_sheet", "product_budgets"]
-GAME_TABLES = ["game_catalog", "game_csv_files"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -43,15 +39,6 @@ def spark():
     session.stop()
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in SALES_TABLES + GAME_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return table_dir("sf0.001")

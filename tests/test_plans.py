@@ -72,8 +72,7 @@ def test_stored_sales_table_prunes_years(spark, small_dir):
 
 
 def test_unbroadcast_lookups_keep_results(spark, odd_dir):
-    from compare import assert_same_rows
-    from conftest import duck_for
+    from compare import assert_same_rows, duck_for
 
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

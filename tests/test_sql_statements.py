@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 from ledgerlens.plans import games, sales_jobs, sales_planning, sales_reports, wholesale
 
 CASES = {

@@ -7,8 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 from ledgerlens.plans import sales, sales_reports
 from ledgerlens.sources import game_csv
 from ledgerlens.sources.tables import load_game_csv_files, load_sales_tables
