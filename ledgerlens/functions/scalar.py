@@ -163,7 +163,7 @@ def format_percent(c: str | Column, decimals: int = 1) -> Column:
 
 def owners_midpoint(c: str | Column) -> Column:
     """Midpoint of an owner range written ``low - high``; null for any other text."""
-    pattern = r"^(\d+) - (\d+)$"
+    pattern = r"^(\d+) - (\d+)\z"
     x = col_of(c)
     low = F.regexp_extract(x, pattern, 1)
     high = F.regexp_extract(x, pattern, 2)
@@ -182,7 +182,7 @@ def release_year(c: str | Column) -> Column:
     give null.
     """
     months = "|".join(MONTH_ABBREVIATIONS)
-    pattern = rf"^({months}) (\d{{1,2}}, )?(\d{{4}})$"
+    pattern = rf"^({months}) (\d{{1,2}}, )?(\d{{4}})\z"
     x = col_of(c)
     return F.when(x.rlike(pattern), F.regexp_extract(x, pattern, 3).cast("int"))
 

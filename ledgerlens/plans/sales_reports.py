@@ -313,7 +313,8 @@ def state_orders_approx(lines: DataFrame, log_buckets: int = 12) -> DataFrame:
         .groupBy("state_code")
         .agg(
             money_sum("revenue").alias("total_revenue"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("order_number", log_buckets)).alias("approx_order_count"),
+            # The sketch leaves out empty texts, which are order numbers too.
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "order_number"), log_buckets)).alias("approx_order_count"),
         )
     )
 
