@@ -1,12 +1,8 @@
 """Distribution statistics that stay distributed at any row count.
 
 - :func:`exact_quantiles` finds exact order statistics without gathering the
-  column into one task: an approximate quantile sketch brackets each wanted
-  rank, one pass counts the rows below each bracket, and only the distinct
-  values inside the brackets (a number bounded by the sketch accuracy, not by
-  the row count) reach the Spark driver.
-- :func:`describe`, :func:`histogram`, :func:`kde`, :func:`corr_matrix` and
-  :func:`ols_fit` are single aggregation passes (plus a pass for the bounds
+  column into one task: a few passes count the values by their leading bits.
+- :func:`describe`, :func:`histogram`, :func:`kde` and :func:`ols_fit` are single aggregation passes (plus a pass for the bounds
   they need), all partially aggregated before any shuffle.
 """
 
@@ -17,78 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.numeric import correlations, kernel_sums, order_statistics
 from ledgerlens.session import spread
 
-# Sketch accuracy for bracketing: a bracket spans about 4 * n / accuracy
-# rows, and accuracy grows with n so brackets stay near MAX_BRACKET_ROWS.
-MIN_SKETCH_ACCURACY = 10_000
-MAX_SKETCH_ACCURACY = 2_000_000
-TARGET_BRACKET_ROWS = 4_000
-
-
-def _sketch_accuracy(n: int) -> int:
-    want = (4 * n) // TARGET_BRACKET_ROWS + 1
-    return int(min(MAX_SKETCH_ACCURACY, max(MIN_SKETCH_ACCURACY, want)))
-
-
-def order_statistics(df: DataFrame, col: str, ranks: list[int], n: int) -> dict[int, float]:
-    """Exact values at 0-based ranks of the sorted non-null values of ``col``.
-
-    ``n`` is the number of non-null values. Each rank is bracketed by two
-    approximate quantiles whose rank error is at most n / accuracy; a pass
-    then counts the values below each bracket exactly, and the distinct
-    values inside the brackets with their multiplicities settle the rank. A
-    bracket that misses its rank is widened and tried again.
-    """
-    wanted = sorted({k for k in ranks if 0 <= k < n})
-    if not wanted:
-        return {}
-    x = F.col(col)
-    values = df.select(x.alias("v")).filter(F.col("v").isNotNull())
-    accuracy = _sketch_accuracy(n)
-    slack = 2.0 / accuracy
-    result: dict[int, float] = {}
-    pending = wanted
-    for _ in range(6):
-        probs = []
-        for k in pending:
-            probs.append(max(0.0, k / n - slack))
-            probs.append(min(1.0, (k + 1) / n + slack))
-        bounds = values.agg(F.percentile_approx("v", probs, accuracy).alias("b")).first()["b"]
-        brackets = {k: (bounds[2 * i], bounds[2 * i + 1]) for i, k in enumerate(pending)}
-        below = values.agg(
-            *[F.count_if(F.col("v") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets.values())]
-        ).first()
-        inside_cond = None
-        for lo, hi in brackets.values():
-            c = F.col("v").between(F.lit(lo), F.lit(hi))
-            inside_cond = c if inside_cond is None else inside_cond | c
-        inside = sorted(
-            (r["v"], r["count"]) for r in values.filter(inside_cond).groupBy("v").count().collect()
-        )
-        missed = []
-        for i, (k, (lo, hi)) in enumerate(brackets.items()):
-            start = below[f"b{i}"]
-            found = None
-            if start <= k:
-                seen = start
-                for v, c in inside:
-                    if v < lo or v > hi:
-                        continue
-                    if seen + c > k:
-                        found = v
-                        break
-                    seen += c
-            if found is None:
-                missed.append(k)
-            else:
-                result[k] = float(found)
-        if not missed:
-            return result
-        pending = missed
-        slack *= 4
-    raise RuntimeError(f"could not bracket ranks {pending} of column {col}")
-
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], n: int | None = None) -> dict[float, float | None]:
     """Exact quantiles with linear interpolation at position q * (n - 1).
@@ -104,7 +31,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], n: int | None =
     for q in probs:
         pos = q * (n - 1)
         ranks += [math.floor(pos), math.ceil(pos)]
-    stats = order_statistics(df, col, ranks, n)
+    stats = order_statistics(df, col, ranks)
     out = {}
     for q in probs:
         pos = q * (n - 1)
@@ -179,38 +106,12 @@ def histogram(df: DataFrame, col: str, bins: int = 50, lo: float | None = None,
     return out
 
 
-def _kernel_sums(grid: list[float], h: float, col: str):
-    """Per-partition sums of exp(-((x - v) / h)^2 / 2) at every grid point x.
-
-    Runs inside Spark tasks with NumPy, a block of values at a time, and
-    yields one row per grid point; Spark then adds up the partitions' rows.
-    """
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        g = np.asarray(grid, dtype=float)[:, None]
-        acc = np.zeros(len(grid))
-        for pdf in batches:
-            v = pdf[col].to_numpy(dtype=float)
-            v = v[~np.isnan(v)]
-            for start in range(0, len(v), 4096):
-                z = (g - v[None, start:start + 4096]) / h
-                acc += np.exp(-0.5 * z * z).sum(axis=1)
-        yield pd.DataFrame({"i": np.arange(len(grid), dtype=np.int32), "s": acc})
-
-    return run
-
-
 def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max: (i, x, density).
 
-    Bandwidth is Scott's rule, sample std * n^(-1/5). Every task sums the
-    kernel over its rows at all grid points (NumPy, in blocks), so only
-    ``points`` partial sums per task are shuffled; the cost is rows x points
-    kernel evaluations spread over all tasks. The density is null when the
-    bandwidth is 0 or undefined.
+    Bandwidth is Scott's rule, sample std * n^(-1/5). The kernels are summed by
+    series (:func:`kernel_sums`), so a row costs the same however fine the grid.
+    The density is null when the bandwidth is 0 or undefined.
     """
     spark = df.sparkSession
     m = m or moments(df, col)
@@ -226,9 +127,7 @@ def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> Da
         rows = [(i, float(x), None) for i, x in enumerate(grid)]
         return spark.createDataFrame(rows, "i int, x double, density double")
     values = spread(df.select(F.col(col).cast("double").alias(col)).filter(F.col(col).isNotNull()))
-    sums = values.mapInPandas(_kernel_sums(grid, h, col), "i int, s double").groupBy("i").agg(
-        F.sum("s").alias("s")
-    )
+    sums = kernel_sums(values, col, grid, h)
     xs = spark.createDataFrame([(i, float(x)) for i, x in enumerate(grid)], "i int, x double")
     norm = h * math.sqrt(2 * math.pi)
     return F.broadcast(xs).join(sums, "i").select(
@@ -236,46 +135,6 @@ def kde(df: DataFrame, col: str, points: int = 200, m: dict | None = None) -> Da
     )
 
 
-def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, each on its complete rows.
-
-    Every row is expanded into one (pair, a, b) row per unordered pair,
-    values kept only where both are present, and grouped by pair: a small
-    aggregation (sample covariance and deviations) that Spark partially
-    aggregates per task and compiles to code. r is null with fewer than two
-    complete rows or a constant column; the diagonal is exactly 1 otherwise,
-    and values are clamped to [-1, 1].
-    """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    expanded = df.select(F.explode(F.array(*[
-        F.struct(
-            F.lit(k).alias("pair"),
-            F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(a).cast("double")).alias("a"),
-            F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(b).cast("double")).alias("b"),
-        )
-        for k, (a, b) in enumerate(pairs)
-    ])).alias("p")).select("p.*")
-    stats = expanded.groupBy("pair").agg(
-        F.covar_samp("a", "b").alias("cov"), F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb")
-    )
-    names = F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for k, (a, b) in enumerate(pairs)
-    ])
-    spark = df.sparkSession
-    labels = spark.range(1).select(F.explode(names).alias("n")).select("n.*")
-    denom = F.col("sa") * F.col("sb")
-    raw = F.when(denom > 0, F.col("cov") / denom)
-    r = F.when(raw.isNull(), raw).when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-    )
-    # At most len(cols)^2 rows on each side: the join is on the pair number.
-    joined = F.broadcast(labels).join(stats, "pair", "left").select("col_a", "col_b", r.alias("r"))
-    mirrored = joined.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
-    )
-    return joined.unionByName(mirrored)
-
-
 def ols_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     """Least squares y = b0 + b1*x1 + b2*x2 over rows where all three are present.
 

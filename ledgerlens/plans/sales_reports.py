@@ -22,6 +22,7 @@ from ledgerlens.functions.scalar import (
     money_total, month_name, month_period, percent, round_even,
 )
 from ledgerlens.operators import stats
+from ledgerlens.operators.numeric import correlations as correlation_matrix
 from ledgerlens.operators.relational import ranked, with_share
 from ledgerlens.plans.sales import ANALYSIS_COLUMNS, ANALYSIS_LINES_CTE
 from ledgerlens.session import materialize
@@ -413,7 +414,7 @@ CORRELATION_COLUMNS = ["order_quantity", "unit_price", "revenue", "cost", "profi
 
 def correlations(lines: DataFrame) -> DataFrame:
     """Pearson correlation matrix (25 ordered pairs) of quantity, price, revenue, cost, profit."""
-    return stats.corr_matrix(lines, CORRELATION_COLUMNS)
+    return correlation_matrix(lines, CORRELATION_COLUMNS)
 
 
 def _corr_sql() -> str:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.operators import stats
+from ledgerlens.operators.numeric import correlations, kernel_sums, order_statistics
 
 
 def test_quartiles_interpolate(spark):
@@ -74,7 +75,7 @@ def test_kde_of_constant_column_is_null(spark):
 def test_corr_pairwise_complete_and_constant(spark):
     rows = [(1.0, 2.0, 7.0), (2.0, 4.0, 7.0), (3.0, None, 7.0), (4.0, 8.0, 7.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    r = {(x["col_a"], x["col_b"]): x["r"] for x in stats.corr_matrix(df, ["a", "b", "c"]).collect()}
+    r = {(x["col_a"], x["col_b"]): x["r"] for x in correlations(df, ["a", "b", "c"]).collect()}
     assert len(r) == 9
     assert r[("a", "b")] == pytest.approx(1.0) and r[("b", "a")] == r[("a", "b")]
     assert r[("a", "a")] == 1.0 and r[("c", "c")] is None and r[("a", "c")] is None
@@ -85,7 +86,7 @@ def test_corr_matches_numpy(spark):
     x = rng.normal(size=300)
     y = 0.3 * x + rng.normal(size=300)
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
-    r = {(t["col_a"], t["col_b"]): t["r"] for t in stats.corr_matrix(df, ["x", "y"]).collect()}
+    r = {(t["col_a"], t["col_b"]): t["r"] for t in correlations(df, ["x", "y"]).collect()}
     assert r[("x", "y")] == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
 
 
@@ -119,3 +120,36 @@ def test_iqr_outliers(spark):
     q1, q3 = np.quantile([v for v in values if v is not None], [0.25, 0.75])
     assert fences["q1"] == pytest.approx(q1) and fences["upper_fence"] == pytest.approx(q3 + 1.5 * (q3 - q1))
     assert sorted((r["v"], r["side"]) for r in out.collect()) == [(-50.0, "low"), (100.0, "high")]
+
+
+def test_order_statistics_need_no_more_than_their_digits(spark, monkeypatch):
+    from ledgerlens.operators import numeric
+
+    monkeypatch.setattr(numeric, "FEW", 4)  # all passes run
+    rng = np.random.default_rng(8)
+    values = [*rng.normal(size=3000), *rng.integers(-5, 5, 3000).astype(float), 1e300, -1e-300, 0.0, -0.0, math.inf, -math.inf, 1e-310]
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)] * 9, "v double").repartition(3)
+    ranks = [0, 1, 700, 3000, 3001, 5999, len(values) - 1, len(values), -1]
+    assert order_statistics(df, "v", ranks) == {k: sorted(values)[k] for k in ranks[:-2]}
+
+
+def test_kernel_sums_match_brute_force_for_any_grid(spark):
+    rng = np.random.default_rng(9)
+    values = np.concatenate([rng.normal(0, 1, 3000), rng.normal(40, 5, 500), [900.0]])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double").repartition(4)
+    for h in (0.05, 3.0, 500.0):
+        grid = np.linspace(-5, 900, 300)
+        found = {r["i"]: r["s"] for r in kernel_sums(df, "v", grid.tolist(), h).collect()}
+        want = np.exp(-(((grid[:, None] - values) / h) ** 2) / 2).sum(axis=1)
+        assert np.abs(np.array([found[i] for i in range(300)]) - want).max() < 1e-9
+
+
+def test_correlations_of_far_away_values_and_partial_rows(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2000, 3)) @ [[1, 0.5, 0], [0, 1, 0.2], [0, 0, 1]] + 1e6
+    x[rng.random(x.shape) < 0.2] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in x]
+    found = {(r["col_a"], r["col_b"]): r["r"] for r in correlations(spark.createDataFrame(rows, "a double, b double, c double").repartition(5), ["a", "b", "c"]).collect()}
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        both = ~np.isnan(x[:, i] + x[:, j])
+        assert found["abc"[i], "abc"[j]] == pytest.approx(np.corrcoef(x[both, i], x[both, j])[0, 1], rel=1e-8)
