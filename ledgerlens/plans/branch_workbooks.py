@@ -50,56 +50,57 @@ SHEETS = {
 # The row that holds a sheet's labels, where it isn't the first.
 LABEL_ROW = {"State Regions": 2}
 
-# What decoding a damaged workbook raises.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, KeyError)
+# What decoding a damaged, encrypted or foreign workbook raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, AttributeError, RuntimeError)
 
 ROWS_DDL = "source_path string, row_no bigint, cells array<string>, problem string, sheet string"
 
 
-def labelled_rows(path: str, content: bytes) -> Iterator[tuple]:
-    """Rows of a workbook's known sheets, their cells in the order of ``SHEETS``.
+def labelled_rows(path: str, content: bytes, sheet: str) -> Iterator[tuple]:
+    """Rows of one sheet of a workbook, their cells in the order of ``SHEETS``.
 
-    A workbook that can't be read to its end gives one row, with the problem.
+    If the sheet can't be read to its end, the last row holds the problem.
     """
+    places: list[int | None] = []
     try:
-        rows = list(workbook_rows(path, content))
+        for _, _, row_no, cells in workbook_rows(path, content, [sheet]):
+            if row_no == LABEL_ROW.get(sheet, 1):
+                labels = [(label or "").lower() for label in cells]
+                places = [labels.index(label.lower()) if label.lower() in labels else None for label, _, _ in SHEETS[sheet]]
+            elif places:
+                yield path, row_no, [cells[i] if i is not None and i < len(cells) else None for i in places], None, sheet
     except DAMAGE as error:
         yield path, None, None, f"{type(error).__name__}: {error}", "unreadable"
-        return
-    places: dict[str, list[int | None]] = {}
-    for _, sheet, row_no, cells in rows:
-        label_row = LABEL_ROW.get(sheet, 1)
-        if sheet not in SHEETS or row_no < label_row:
-            continue
-        if row_no == label_row:
-            labels = [(label or "").lower() for label in cells]
-            places[sheet] = [labels.index(label.lower()) if label.lower() in labels else None for label, _, _ in SHEETS[sheet]]
-        elif sheet in places:
-            yield path, row_no, [cells[i] if i is not None and i < len(cells) else None for i in places[sheet]], None, sheet
 
 
 @udtf(returnType=ROWS_DDL)
-class WorkbookSheets:
-    """One workbook (path, content) in, one row per row of its known sheets out."""
+class WorkbookSheet:
+    """One sheet of a workbook (path, content, sheet) in, its rows out."""
 
     def eval(self, row):
-        yield from labelled_rows(row["path"], bytes(row["content"] or b""))
+        yield from labelled_rows(row["path"], bytes(row["content"] or b""), row["sheet"])
 
 
 def read_sheets(workbooks: DataFrame, out: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """The typed table of each sheet over all workbooks, and the workbooks that can't be opened.
 
-    ``workbooks`` has the columns ``path`` and ``content``. They are decoded
-    once, into ``out``. Each table has ``source_path`` besides its sheet's columns.
+    ``workbooks`` has the columns ``path`` and ``content``. Their sheets are
+    decoded in parallel, each row as it is read, and stored in ``out``. A workbook
+    that is damaged anywhere gives no rows at all. Each table has ``source_path``
+    besides its sheet's columns.
     """
-    WorkbookSheets(workbooks.select("path", "content").asTable()).write.partitionBy("sheet").parquet(out)
-    rows = workbooks.sparkSession.read.schema(ROWS_DDL).parquet(out)
+    # The files are compressed, so passing one on for each sheet moves about as much as its rows would.
+    sheets = workbooks.select("path", "content", F.explode(F.lit(list(SHEETS))).alias("sheet")).repartition("path", "sheet")
+    WorkbookSheet(sheets.asTable()).write.partitionBy("sheet").parquet(out)
+    stored = workbooks.sparkSession.read.schema(ROWS_DDL).parquet(out)
+    unreadable = stored.where("sheet = 'unreadable'").groupBy("source_path").agg(F.min("problem").alias("problem"))
+    rows = stored.join(unreadable, "source_path", "left_anti")
     tables = {}
     for sheet, columns in SHEETS.items():
         cells = [F.get("cells", i).alias(label) for i, (label, _, _) in enumerate(columns)]
         table = rows.where(F.col("sheet") == sheet).select("source_path", *cells)
         tables[sheet] = typed_sheet(table, [("source_path", "source_path", "string"), *columns])
-    return tables, rows.where("sheet = 'unreadable'").select("source_path", "problem")
+    return tables, unreadable
 
 
 def consolidated(sheets: dict[str, DataFrame]) -> DataFrame:

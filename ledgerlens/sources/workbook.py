@@ -23,6 +23,7 @@ import io
 import re
 import sys
 import zipfile
+from collections.abc import Collection
 from xml.etree.ElementTree import iterparse
 
 from pyspark import cloudpickle
@@ -108,24 +109,31 @@ def _cell_text(cell, strings: list[str]) -> str | None:
     return v.text
 
 
-def workbook_rows(path: str, content: bytes):
-    """Yield (file, sheet, row_no, cells) for every row of every sheet."""
+def workbook_rows(path: str, content: bytes, sheets: Collection[str] | None = None):
+    """Yield (file, sheet, row_no, cells) for every row of every sheet, or of the named ones.
+
+    Rows are decoded one at a time and other sheets not at all.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        for sheet, member in _sheet_paths(z):
+        wanted = [(sheet, member) for sheet, member in _sheet_paths(z) if sheets is None or sheet in sheets]
+        strings = _shared_strings(z) if wanted else []
+        for sheet, member in wanted:
             with z.open(member) as f:
-                for _, el in iterparse(f):
+                number, rows = 0, None
+                for event, el in iterparse(f, events=("start", "end")):
+                    if event == "start":
+                        rows = el if el.tag == MAIN_NS + "sheetData" else rows
+                        continue
                     if el.tag != MAIN_NS + "row":
                         continue
                     values: dict[int, str | None] = {}
                     for cell in el.iter(MAIN_NS + "c"):
                         ref = cell.get("r")
-                        idx = column_index(ref) if ref else len(values)
+                        idx = column_index(ref) if ref else max(values, default=-1) + 1
                         values[idx] = _cell_text(cell, strings)
-                    width = max(values) + 1 if values else 0
-                    cells = [values.get(i) for i in range(width)]
-                    yield path, sheet, int(el.get("r")), cells
-                    el.clear()
+                    number = int(el.get("r") or number + 1)
+                    yield path, sheet, number, [values.get(i) for i in range(max(values, default=-1) + 1)]
+                    rows.clear()
 
 
 @udtf(returnType=CELL_DDL)

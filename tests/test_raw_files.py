@@ -9,9 +9,11 @@ import csv
 import datetime as dt
 import io
 import os
+import zipfile
 from collections import defaultdict
 
 from ledgerlens.plans import branch_workbooks, game_refresh, wholesale_dataset
+from ledgerlens.sources import workbook
 from ledgerlens.sources.csv_io import MISSING_VALUES, read_csv
 from test_sources import write_test_workbook
 
@@ -53,6 +55,35 @@ def branch(path: str, customer: str) -> bytes:
         return f.read()
 
 
+def damaged(content: bytes, member: str) -> bytes:
+    """The workbook with the last byte of a member's data changed."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        info = z.getinfo(member)
+    at = info.header_offset + 30 + len(member) + info.compress_size - 1
+    return content[:at] + bytes([content[at] ^ 255]) + content[at + 1 :]
+
+
+def test_workbooks_damaged_in_one_sheet_give_no_rows(spark, tmp_path):
+    good = branch(str(tmp_path / "a.xlsx"), "Ann")
+    files = spark.createDataFrame([("a", good), ("b", damaged(good, "xl/worksheets/s3.xml"))], "path string, content binary")
+    sheets, unreadable = branch_workbooks.read_sheets(files, str(tmp_path / "rows"))
+    assert [r["source_path"] for r in unreadable.collect()] == ["b"]
+    assert {r["source_path"] for table in sheets.values() for r in table.select("source_path").collect()} == {"a"}
+
+
+def test_only_the_wanted_sheets_are_decoded(tmp_path):
+    good = branch(str(tmp_path / "a.xlsx"), "Ann")
+    rows = list(workbook.workbook_rows("a", damaged(good, "xl/worksheets/s3.xml"), ["Customers", "Products of another kind"]))
+    assert [row[1:3] for row in rows] == [("Customers", 1), ("Customers", 2)]
+
+
+def test_rows_and_cells_without_numbers_are_counted(tmp_path):
+    body = "<row><c><v>1</v></c><c><v>2</v></c></row><row r='4'><c r='B4'><v>3</v></c><c><v>4</v></c></row><row><c><v>5</v></c></row>"
+    write_test_workbook(str(tmp_path / "a.xlsx"), {"S": body}, [])
+    rows = workbook.workbook_rows("a", (tmp_path / "a.xlsx").read_bytes())
+    assert [row[2:] for row in rows] == [(1, ["1", "2"]), (4, [None, "3", "4"]), (5, ["5"])]
+
+
 def test_branch_workbooks_use_their_own_lookups(spark, tmp_path):
     first, second = branch(str(tmp_path / "a.xlsx"), "Ann"), branch(str(tmp_path / "b.xlsx"), "Bob")
     files = spark.createDataFrame([("a", first), ("b", second), ("cut", first[: len(first) // 2]), ("none", None)], "path string, content binary")
