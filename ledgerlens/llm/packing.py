@@ -59,6 +59,12 @@ class WordIds:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def lowered(self, text: str) -> str:
+        """The text with A-Z in lower case, as the tokenizer takes it, so that fewer words differ."""
+        lower = text.encode().lower().decode()
+        return text if any(token in lower for token in self.special) else lower
 
     def part(self, part: str) -> bytes:
         """Ids of a run of letters or of signs, which the vocabulary's model takes as it is."""
@@ -79,7 +85,7 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 64):
-            split = [text.replace("\n", " ").split(" ") for text in texts[at : at + 64]]
+            split = [self.lowered(text).replace("\n", " ").split(" ") for text in texts[at : at + 64]]
             new = list(set().union(*split).difference(self.known))
             if len(self.known) + len(new) > REMEMBERED:
                 self.known, self.parts = {}, {"": b""}

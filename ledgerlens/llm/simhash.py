@@ -6,11 +6,15 @@ linked, and linked documents form a class.
 
 The links are found by walking two binary tries of fingerprints together: a
 pair of nodes carries the number of bits in which their prefixes differ, and
-is given up once that number exceeds the allowed distance. Spark cuts the trie
-at a depth that leaves about ``TILE`` fingerprints under each node and joins
-the subtrees whose prefixes are close enough, one task group per pair; equal
-fingerprints are joined once. A subtree pair returns its components instead of
-its links, so a dense group of near copies yields one row per fingerprint.
+is given up once that number exceeds the allowed distance.
+
+To spread this over tasks, the 64 bits are cut into one block more than bits may
+differ, so close fingerprints agree on a whole block. For each block there is a
+trie that begins with it; only nodes with equal blocks are paired. A fingerprint
+thus goes to as many tasks as there are blocks, however many others there are.
+Where more than ``TILE`` fingerprints share a block, their subtree is cut by
+further bits into subtrees, joined pair by pair. A task returns its components
+instead of its links, so a dense group of near copies yields one row per fingerprint.
 """
 
 from __future__ import annotations
@@ -94,15 +98,17 @@ class Trie:
             self.first.append(np.append(begins, len(values)))
 
 
-def close_pairs(left: Trie, right: Trie, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(left: Trie, right: Trie, distance: int, shared: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the value pairs that differ in at most ``distance`` bits, in blocks.
 
-    Joining a trie with itself returns each pair once. Node pairs with few
-    values below them are compared at once, the others go down a level.
+    Joining a trie with itself returns each pair once, and only pairs with equal
+    first ``shared`` bits; in two different tries, all values have these bits. Node
+    pairs with few values below them are compared at once, the others go down a level.
     """
     depth = min(len(left.children), len(right.children))
-    zero = np.zeros(1, dtype=np.int32)
-    stack = [(0, zero, zero, np.zeros(1, dtype=np.int8))]
+    level = min(depth, shared)
+    nodes = np.arange(len(left.first[level]) - 1 if left is right else 1, dtype=np.int32)
+    stack = [(level, nodes, nodes, np.zeros(len(nodes), dtype=np.int8))]
     while stack:
         level, x, y, used = stack.pop()
         if len(x) > CHUNK:
@@ -159,14 +165,14 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = up
 
 
-def linked_values(values: np.ndarray, prefix: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_values(values: np.ndarray, prefix: np.ndarray, distance: int, shared: int) -> tuple[np.ndarray, np.ndarray]:
     """Values joined to another by links between two subtrees (or within one), and their component's least value."""
     order = np.argsort(values)
     values, prefix = values[order], prefix[order]
     sides = [np.flatnonzero(prefix == p) for p in np.unique(prefix)]
     tries = [Trie(values[side]) for side in sides]
     root = np.arange(len(values))
-    for a, b in close_pairs(tries[0], tries[-1], distance):
+    for a, b in close_pairs(tries[0], tries[-1], distance, shared):
         root = _unite(root, sides[0][a], sides[-1][b])
     linked = root != np.arange(len(values))
     return values[linked], values[root[linked]]
@@ -174,21 +180,32 @@ def linked_values(values: np.ndarray, prefix: np.ndarray, distance: int) -> tupl
 
 def close_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``bits`` within ``distance`` of each other."""
-    depth = min(20, max(0, math.ceil(math.log2(max(1, bits.count()) / TILE))))
-    near = [x for x in range(1 << depth) if x.bit_count() <= distance]
-    prefix = F.shiftrightunsigned(F.shiftrightunsigned("bits", 63 - depth), 1)
-    tiles = bits.select("bits", prefix.alias("tile"), F.explode(F.lit(near)).alias("mask"))
+    width = 64 // (distance + 1)
+    turns = F.explode(F.lit([width * block for block in range(distance + 1)])).alias("turn")
+    turned = F.expr("shiftleft(bits, turn) | shiftrightunsigned(bits, 64 - turn)").alias("bits")
+    tries = bits.select("bits", turns).select("turn", turned).withColumn("block", F.shiftrightunsigned("bits", 64 - width))
+
+    # Blocks with few fingerprints share a task, those with too many are cut by the bits that follow.
+    crowded = tries.groupBy("turn", "block").count().where(F.col("count") > TILE)
+    crowded = crowded.select("turn", "block", F.ceil(F.log2(F.col("count") / TILE)).cast("int").alias("cut"))
+    coarse = min(width, max(0, math.ceil(math.log2(max(1, bits.count()) / TILE))))
+    placed = tries.join(crowded, ["turn", "block"], "left").fillna(0, ["cut"])
+    group = F.when(F.col("cut") > 0, F.col("block")).otherwise(-1 - F.shiftright("block", width - coarse))
+    masks = F.expr(f"filter(sequence(0L, shiftleft(1L, cut) - 1), mask -> bit_count(mask) <= {distance})")
+    tile = F.expr(f"if(cut > 0, shiftrightunsigned(shiftleft(bits, {width}), 64 - cut), 0L)")
+    tiles = placed.select("turn", "bits", group.alias("group"), tile.alias("tile"), F.explode(masks).alias("mask"))
     other = F.col("tile").bitwiseXOR(F.col("mask"))
-    tiles = tiles.select("bits", "tile", F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"))
+    tiles = tiles.select("turn", "group", "bits", "tile", F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"))
 
-    def subtree_pair(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        values, prefix = group["bits"].to_numpy().astype(np.uint64), group["tile"].to_numpy()
-        if key[0] != key[1] and (prefix == prefix[0]).all():
+    def subtree_pair(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        turn, _, low, high = (int(part) for part in key)
+        values, prefix = rows["bits"].to_numpy().astype(np.uint64), rows["tile"].to_numpy()
+        if low != high and (prefix == prefix[0]).all():
             values, prefix = values[:1], prefix[:1]  # the other subtree is empty
-        a, b = linked_values(values, prefix, distance)
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+        back = [value >> np.uint64(turn) | value << np.uint64((64 - turn) % 64) for value in linked_values(values, prefix, distance, width)]
+        return pd.DataFrame({"a": back[0].view(np.int64), "b": back[1].view(np.int64)})
 
-    return tiles.groupBy("low", "high").applyInPandas(subtree_pair, "a long, b long")
+    return tiles.groupBy("turn", "group", "low", "high").applyInPandas(subtree_pair, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:

@@ -90,7 +90,9 @@ def with_spliced_text(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     following = stored(next_ids(docs), "fingerprints")
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    begins = docs.withColumnRenamed("doc_id", "next_id").join(following, "next_id").select("doc_id", "n_chars", "next_id", F.substring("text", F.lit(1), third).alias("begin"))
+    # Both joins take the documents by id, so Spark shuffles their texts once.
+    before = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before_id"), "n_chars", third.alias("third"))
+    begins = docs.join(before, "doc_id").select(F.col("before_id").alias("doc_id"), "n_chars", F.col("doc_id").alias("next_id"), F.substring("text", F.lit(1), F.col("third")).alias("begin"))
     joined = docs.join(begins, "doc_id")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), "begin")
     return joined.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "next_id", "text", edited.alias("edited"))

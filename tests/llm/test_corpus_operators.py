@@ -57,6 +57,30 @@ def test_trie_join_finds_every_close_pair():
     assert across == sum(int(a ^ b).bit_count() <= 4 for a in values[::2] for b in values[1::2])
 
 
+@pytest.mark.parametrize("tile", [8, 1 << 14])
+def test_close_fingerprints_are_linked_in_crowded_blocks_too(spark, monkeypatch, tile):
+    monkeypatch.setattr(simhash, "TILE", tile)
+    draw = np.random.default_rng(7)
+    values = draw.integers(0, 1 << 64, 200, dtype=np.uint64)
+    for size in (120, 120):  # near copies of one value, then near copies of any
+        flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (3, size), dtype=np.uint64), axis=0)
+        values = np.unique(np.concatenate([values, (values[0] if len(values) == 200 else draw.choice(values, size)) ^ flips]))
+    table = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "bits long")
+    links = connected_components(simhash.close_fingerprints(table, 4)).collect()
+    found = {r.node % (1 << 64): r.component for r in links}
+    root = np.arange(len(values))
+    near = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    root = simhash._unite(root, near[:, 0], near[:, 1])
+    classes = defaultdict(set)
+    for value, group in zip(values.tolist(), root, strict=True):
+        classes[group].add(value)
+    want = {frozenset(group) for group in classes.values() if len(group) > 1}
+    mine = defaultdict(set)
+    for value, component in found.items():
+        mine[component].add(value)
+    assert {frozenset(group) for group in mine.values()} == want
+
+
 def plain_simhash(text: str | None) -> int:
     words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
