@@ -52,6 +52,8 @@ RUN = re.compile(r"(.)\1*")
 SHAPES = 1 << 16
 # Message passing ends when no message changes by more than this.
 SETTLED = 1e-3
+# Characters of texts whose graph is held at a time; a longer text has one of its own.
+GROUP = 1 << 20
 # Chance of a label at which a span is added, and the digits it needs besides.
 SURE = 0.9
 LEAST_DIGITS = 7
@@ -212,6 +214,17 @@ def added_spans(texts: list[str], g: Graph, chances: np.ndarray) -> list[list[tu
     return added
 
 
+def in_groups(texts: list[str]) -> Iterator[list[str]]:
+    """Texts in groups that are small enough for one graph."""
+    start, size = 0, 0
+    for at, text in enumerate(texts):
+        if size and size + len(text) > GROUP:
+            yield texts[start:at]
+            start, size = at, 0
+        size += len(text)
+    yield texts[start:]
+
+
 def learn(docs: DataFrame) -> Potentials:
     """Learn the potentials from the patterns' labels in all documents.
 
@@ -223,8 +236,7 @@ def learn(docs: DataFrame) -> Potentials:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in batches:
-            texts = [text or "" for text in batch["text"].to_pylist()]
+        for texts in (group for batch in batches for group in in_groups([text or "" for text in batch["text"].to_pylist()])):
             g = build_graph(texts, [pattern_spans(text) for text in texts])
             unsure = {node for node, value in g.skip if g.value_label[value] and not g.label[node]}
             counts.update(("shape", s, label) for node, (s, label) in enumerate(zip(g.shape, g.label, strict=True)) if node not in unsure)
@@ -251,12 +263,14 @@ def learn(docs: DataFrame) -> Potentials:
 
 def find(texts: list[str], model: Potentials) -> tuple[list, list]:
     """The patterns' spans and all spans of each text, as sorted (kind, start, end)."""
-    base = [pattern_spans(text) for text in texts]
-    g = build_graph(texts, base)
-    if not g.start:
-        return base, base
-    added = added_spans(texts, g, label_chances(g, model))
-    return base, [sorted({*a, *b}) for a, b in zip(base, added, strict=True)]
+    base, spans = [], []
+    for group in in_groups(texts):
+        found = [pattern_spans(text) for text in group]
+        g = build_graph(group, found)
+        added = added_spans(group, g, label_chances(g, model)) if g.start else found
+        base += found
+        spans += [sorted({*a, *b}) for a, b in zip(found, added, strict=True)]
+    return base, spans
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:

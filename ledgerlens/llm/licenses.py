@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read_table
 
-SENTENCE_END = r"(?<=[.:;])\s+"
+# After a full stop, colon or semicolon, at a dash between spaces, and before "all rights reserved".
+SENTENCE_END = r"(?<=[.:;])\s+|\s+[-–—]+\s+|,\s+(?=(?i:all\s+rights\s+reserved))"
 
 
 def _notices(*names: str) -> list[str]:
@@ -34,10 +35,10 @@ def _gnu(work: str, name: str, version: str) -> list[str]:
 
 # Known sentences by identifier, as they are written in licences and notices.
 SENTENCES = {
-    "mit-notice": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "This software is released under the MIT License"],
+    "mit-notice": _notices("the MIT License", "the terms of the MIT License"),
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
     "mit-condition": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
-    "apache-2-notice": ["Licensed under the Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");", "Released under the Apache License, Version 2.0"],
+    "apache-2-notice": _notices("the Apache License, Version 2.0", "the Apache License, Version 2.0 (the \"License\");", "the Apache License 2.0", "the Apache-2.0 License", "the terms of the Apache License, Version 2.0"),
     "apache-2-limits": ["See the License for the specific language governing permissions and limitations under the License"],
     "gpl-2-notice": _notices("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPL-2.0 License"),
     "gpl-3-notice": _notices("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPL-3.0 License"),
@@ -58,9 +59,9 @@ SENTENCES = {
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
-    "cc-by-4": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa-4": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "cc-by-nc-4": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-4": _notices("CC BY 4.0", "a Creative Commons Attribution 4.0 International License", "the Creative Commons Attribution 4.0 International License"),
+    "cc-by-sa-4": _notices("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License", "the Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "cc-by-nc-4": _notices("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License", "the Creative Commons Attribution-NonCommercial 4.0 International License"),
     "reserved": ["All rights reserved"],
 }
 # Licences (SPDX identifiers where there are) and the sentences that have to occur, in this order.
@@ -91,7 +92,7 @@ RULES = [
 ]
 # Every known sentence has one of these; texts without them aren't cut up. Marks are
 # single words or parts of them, so it doesn't matter what lies between words.
-MARKS = ["licen", "permission", "redistribut", "reserved", "copyright", "cc0"]
+MARKS = ["licen", "released", "permission", "redistribut", "reserved", "copyright", "cc0"]
 
 
 def normalised(sentence: Column) -> Column:
@@ -130,7 +131,7 @@ PARTS, WAYS = _known_parts()
 def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's known sentences and their parts, in order.
 
-    Sentences end at a full stop, colon or semicolon before white space. A line
+    Sentences end as ``SENTENCE_END`` says. A line
     break ends one too, but licence texts also wrap their lines, so a text is
     read both ways: a sentence counts where either reading has it.
     """

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 from zlib import crc32
 
@@ -152,6 +153,37 @@ def test_personal_data_patterns_and_additions(docs):
     assert [r.text for r in clean[:8]] == ODD
 
 
+def plain_spans(text: str) -> str:
+    """Spans of the patterns by plain regular expressions."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(part[-9:]) <= 255 and not part[:-9].strip("0") for part in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 13 <= len(d := re.sub("[ -]", "", s)) <= 19 and sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(re.sub("[^0-9]", "", s)) <= 15),
+    }
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, fits) in patterns.items() for m in re.finditer(pattern, text) if fits(m[0]))
+
+
+def test_pattern_spans_equal_plain_searches(docs):
+    # Scraps of made-up addresses and numbers.
+    draw = random.Random(9)
+    scraps = ["a.b@c-d.org", "x@", "@y.z", ".", "10.0.0.1", "256", "4111 1111-11111111", "+49 (30) 12345", "+1", "-", " ", " ", "7", "0" * 20, "é", ".25.3.4"]
+    texts = ["0" * 5000 + "1.2.3.4", "0" * 5000 + "1.2.3.4.5"] + ["".join(draw.choice(scraps) for _ in range(draw.randrange(1, 25))) for _ in range(600)]
+    rows = sorted(entities.find_entities(docs(texts)).collect())
+    assert [r.base_sha256 for r in rows] == [sha256(plain_spans(text).encode()).hexdigest() for text in texts]
+    assert all({*plain_spans(text).split(",")} <= {"", *r.spans.split(",")} for r, text in zip(rows, texts, strict=True))
+
+
+def test_columns_of_any_name_pass_unchanged(spark):
+    rows = [(i, prose(40, i), "s", f"r{i}", f"k{i}", f"q{i}") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, rate string, text_key string, quality_score string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
+    scored = quality.with_score(table, quality.train(table, labels), "__quality")
+    for found in (mixing.mix(table, scale=5.0), simhash.keep_one_of_each(table), entities.without_entities(table), scored):
+        left = found.select(table.columns).distinct().collect()
+        assert left and {tuple(r) for r in left} <= set(rows)
+
+
 def test_repeats_of_personal_data_are_found_at_any_distance(docs):
     # Made-up personal data: phone numbers whose short forms are written like order numbers.
     texts = [f"call +1 415 555{i:04d} today, +1 415 555{i:04d} at night" + f", or 555-{i:04d} later" * (60 if i < 10 else 1) for i in range(200)]
@@ -234,6 +266,18 @@ def test_licenses_need_their_sentences_in_order(docs):
     assert all(any(m in s.lower() for m in licenses.MARKS) for texts in licenses.SENTENCES.values() for s in texts)
 
 
+def test_common_notices_are_recognised(docs):
+    notices = {
+        "This project is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This project is released under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+        "Copyright 2020 Foo, all rights reserved.": "all rights reserved",
+        "This work is licensed under the Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Nothing here is licensed to you - or anyone else": "",
+    }
+    assert [r.licenses for r in sorted(licenses.find_licenses(docs(list(notices))).collect())] == list(notices.values())
+
+
 def test_every_license_is_found_by_its_own_sentences(docs):
     cases = [(licence, ".\n".join(licenses.SENTENCES[name][way % len(licenses.SENTENCES[name])] for name in names) + ".") for licence, names in licenses.RULES for way in range(max(len(licenses.SENTENCES[name]) for name in names))]
     found = [r.licenses.split(",") for r in sorted(licenses.find_licenses(docs([text for _, text in cases])).collect())]
