@@ -190,7 +190,7 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
                 total = merged(total, np.array(row.as_py()).reshape(6, -1))
         found = []
         for (i, j), (n, _, _, xx, yy, xy) in zip(pairs, total.T.tolist(), strict=True):
-            r = None if n < 2 or not xx * yy > 0 else 1.0 if i == j else max(-1.0, min(1.0, xy / math.sqrt(xx) / math.sqrt(yy)))
+            r = None if n < 2 or not (xx > 0 and yy > 0) else 1.0 if i == j else max(-1.0, min(1.0, xy / math.sqrt(xx) / math.sqrt(yy)))
             found += [(cols[a], cols[b], r) for a, b in {(i, j), (j, i)}]
         yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.float64()))], names=["col_a", "col_b", "r"])
 

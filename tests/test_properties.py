@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.operators import relational, stats
+from ledgerlens.operators.numeric import correlations
 from ledgerlens.plans import sales, sales_reports
 from ledgerlens.sources.tables import load_sales_tables
 
@@ -35,7 +36,7 @@ def test_shares_add_up_to_hundred(spark, vals):
 @given(st.lists(st.tuples(*[st.one_of(st.none(), st.floats(-1e3, 1e3, allow_nan=False))] * 3), min_size=2, max_size=60))
 def test_correlation_matrix_is_symmetric_and_bounded(spark, rows):
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    r = {(x["col_a"], x["col_b"]): x["r"] for x in stats.corr_matrix(df, ["a", "b", "c"]).collect()}
+    r = {(x["col_a"], x["col_b"]): x["r"] for x in correlations(df, ["a", "b", "c"]).collect()}
     assert len(r) == 9
     for (a, b), v in r.items():
         assert r[(b, a)] == v
