@@ -39,6 +39,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def root_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return table_dir("sf0.001")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_for
-from ledgerlens.plans import games, sales_jobs, sales_planning, sales_reports, wholesale
+from ledgerlens.plans import games, sales_dashboard, sales_jobs, sales_planning, sales_repair, sales_reports, wholesale
 
 CASES = {
     "state_header_fix": (sales_jobs.state_header_fix, sales_jobs.STATE_HEADER_FIX_SQL),
@@ -82,6 +82,11 @@ CASES = {
     "revenue_bridge": (sales_planning.revenue_bridge_job, sales_planning.REVENUE_BRIDGE_SQL),
     "product_companions": (sales_planning.product_companions_job, sales_planning.PRODUCT_COMPANIONS_SQL),
     "price_response": (sales_planning.price_response_job, sales_planning.PRICE_RESPONSE_SQL),
+    "dashboard_cube": (sales_dashboard.dashboard_cube_job, sales_dashboard.DASHBOARD_CUBE_SQL),
+    "budget_tracking": (sales_dashboard.budget_tracking_job, sales_dashboard.BUDGET_TRACKING_SQL),
+    "market_gaps": (sales_dashboard.market_gaps_job, sales_dashboard.MARKET_GAPS_SQL),
+    "customer_cohorts": (sales_dashboard.customer_cohorts_job, sales_dashboard.CUSTOMER_COHORTS_SQL),
+    "lines_repair": (sales_repair.lines_repair_job, sales_repair.LINES_REPAIR_SQL),
     "games_publisher_price_mix": (games.publisher_price_mix_job, games.PUBLISHER_PRICE_MIX_SQL),
     "games_developer_leaderboard": (games.developer_leaderboard_job, games.DEVELOPER_LEADERBOARD_SQL),
 }
