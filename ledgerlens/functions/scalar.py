@@ -51,6 +51,21 @@ def money_mean(c: str | Column) -> Column:
     return F.avg(col_of(c).try_cast(MONEY_SUM_TYPE)).cast("double")
 
 
+def steady_mean(c: str | Column) -> Column:
+    """Mean of a column of doubles that comes out the same, to the last bit, for any partitioning.
+
+    For ratios and the like, whose digits go further than money's. Values are
+    added exactly as decimals, in one sum per range of sizes, so that each keeps
+    its digits, up to the 22nd decimal. NaN and values from 1e27 on count as
+    missing; null if none is left.
+    """
+    x = col_of(c).cast("double")
+    size = F.abs(x)
+    ranges = [(size < 1e3, 22), ((size >= 1e3) & (size < 1e13), 13), ((size >= 1e13) & (size < 1e27), 0)]
+    sums = [F.coalesce(F.sum(F.when(within, x.try_cast(f"decimal(38,{digits})"))).cast("double"), F.lit(0.0)) for within, digits in ranges]
+    return F.try_divide(sums[2] + sums[1] + sums[0], F.count(F.when(size < 1e27, x)))
+
+
 def count_sum(c: str | Column) -> Column:
     """Sum of an integer column; nulls skipped, 0 when every value is null."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0)).cast("bigint")

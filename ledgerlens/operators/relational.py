@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.scalar import money_sum
+from ledgerlens.functions.scalar import money_sum, steady_mean
 from ledgerlens.session import materialize, shared_dir
 
 # Largest result, in rows, that is ranked inside a single task.
@@ -37,7 +37,7 @@ def sum_by(df: DataFrame, key: str | Column, value: str, alias: str | None = Non
 
 def mean_by(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
     """Grouped mean over non-null values, null keys left out."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias(alias or value))
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(steady_mean(value).alias(alias or value))
 
 
 def summarize(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import (
-    MONEY_SUM_TYPE, owners_midpoint, percent, release_year, split_list,
+    MONEY_SUM_TYPE, owners_midpoint, percent, release_year, split_list, steady_mean,
 )
 from ledgerlens.operators.cleaning import (
     clean_names, copy_column, drop_columns, fill_missing, move_to_front, shift_headers,
@@ -201,7 +201,7 @@ def price_vs_reviews(catalog: DataFrame) -> DataFrame:
         & ((F.col("positive") + F.col("negative")) > 0)
     )
     stats = g.groupBy(price_band(F.col("price")).alias("band_no")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(percent("positive", F.col("positive") + F.col("negative"))).alias("m")
+        F.count(F.lit(1)).alias("n"), steady_mean(percent("positive", F.col("positive") + F.col("negative"))).alias("m")
     )
     bands = spark.createDataFrame([(no, label) for no, label, _, _ in PRICE_BANDS], "band_no int, band string")
     return bands.join(stats, "band_no", "left").select(

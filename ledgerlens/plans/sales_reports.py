@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.scalar import (
     format_percent,
     MONTH_NAMES, count_sum, format_compact, format_currency, in_years, money_mean, money_sum,
-    money_total, month_name, month_period, percent, round_even,
+    money_total, month_name, month_period, percent, round_even, steady_mean,
 )
 from ledgerlens.operators import stats
 from ledgerlens.operators.numeric import correlations as correlation_matrix
@@ -236,7 +236,7 @@ def aov_stats(lines: DataFrame) -> DataFrame:
 def mean_aov(lines: DataFrame) -> DataFrame:
     """Order count, mean AOV and its currency label such as ``$2,284.38``."""
     aov = order_aov(lines)
-    return aov.agg(F.count(F.lit(1)).alias("n_orders"), F.avg("aov").alias("mean_aov")).select(
+    return aov.agg(F.count(F.lit(1)).alias("n_orders"), steady_mean("aov").alias("mean_aov")).select(
         "n_orders", "mean_aov", format_currency("mean_aov").alias("label")
     )
 
@@ -399,7 +399,7 @@ def customer_revenue_margin(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(F.col("customer_name").isNotNull())
         .groupBy("customer_name")
-        .agg(money_sum("revenue").alias("revenue"), F.avg("profit_margin").alias("profit_margin"))
+        .agg(money_sum("revenue").alias("revenue"), steady_mean("profit_margin").alias("profit_margin"))
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.scalar import count_sum, money_sum, money_total, percent
+from ledgerlens.functions.scalar import count_sum, money_sum, money_total, percent, steady_mean
 from ledgerlens.operators.relational import ranked
 from ledgerlens.plans import sales
 from ledgerlens.plans.sales_reports import monthly_revenue
@@ -64,7 +64,7 @@ def below_avg_margin(fact: DataFrame) -> DataFrame:
     applied as a literal in a filter.
     """
     margins = materialize(product_margins(fact))
-    avg = margins.agg(F.avg("margin_pct").alias("a")).first()["a"]
+    avg = margins.agg(steady_mean("margin_pct").alias("a")).first()["a"]
     if avg is None:
         return margins.select("product_name", "margin_pct", F.lit(None).cast("double").alias("avg_margin_pct")).limit(0)
     return margins.filter(F.col("margin_pct") < F.lit(avg)).select(

@@ -7,6 +7,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlens.functions.scalar import steady_mean
 from ledgerlens.operators import relational, stats
 from ledgerlens.operators.numeric import correlations
 from ledgerlens.plans import sales, sales_reports
@@ -32,6 +33,15 @@ def test_shares_add_up_to_hundred(spark, vals):
     assert math.isclose(total, 100.0, rel_tol=1e-9)
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(-1e20, 1e20, allow_nan=False), min_size=1, max_size=60), st.integers(2, 9))
+def test_steady_means_do_not_depend_on_the_order(spark, vals, parts):
+    rows = [(v,) for v in vals]
+    got = {spark.createDataFrame(some, "v double").repartition(n).select(steady_mean("v")).first()[0] for some, n in ((rows, 1), (rows[::-1], parts))}
+    assert len(got) == 1
+    assert math.isclose(got.pop(), math.fsum(vals) / len(vals), rel_tol=1e-12, abs_tol=max(1e-22, 1e-12 * max(map(abs, vals))))
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(*[st.one_of(st.none(), st.floats(-1e3, 1e3, allow_nan=False))] * 3), min_size=2, max_size=60))
 def test_correlation_matrix_is_symmetric_and_bounded(spark, rows):
@@ -54,6 +64,6 @@ def test_reports_do_not_depend_on_partitioning(spark, small_dir, parts):
     moved["order_lines"] = tables.order_lines.repartition(parts)
     moved_lines = sales.analysis_lines(sales.sales_fact(type(tables)(**moved)))
     reports = (sales_reports.monthly_revenue, sales_reports.channel_margin, sales_reports.concentration,
-               sales_reports.top_products_profit, sales_reports.geo_customers)
+               sales_reports.top_products_profit, sales_reports.geo_customers, sales_reports.customer_revenue_margin)
     for report in reports:
         assert sorted(map(tuple, report(lines).collect())) == sorted(map(tuple, report(moved_lines).collect()))
