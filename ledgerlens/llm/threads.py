@@ -3,10 +3,11 @@
 A reply repeats what it answers behind ``>`` signs, one more for each level.
 Lines are parsed into levels; the lines without a sign are a message's own
 text. Lines of one level up to an empty one or one of another level are a
-passage. The sentences of every passage quoted at the first level are hashed and
-looked up among those of earlier messages' own text, which gives the message that
-is answered, also if the quotation was wrapped anew. Single lines are looked up
-too, for passages quoted in part. The
+passage. The sentences of every quoted passage are hashed and looked up among
+those of earlier messages' own text, which gives the message that is answered,
+also if the quotation was wrapped anew. Single lines are looked up too, for
+passages quoted in part. Where the message answered is missing, the one that it
+quoted in turn takes its place. The
 links are followed to the first message of the conversation, and each message
 is returned without quotations, with its place in the reply order.
 """
@@ -31,10 +32,10 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
-def passages(text: Column, level: int) -> Column:
-    """The passages of a text at a quote level, with their line breaks."""
-    lines = F.transform(quoted_lines(text), lambda q: F.when(q["level"] == level, q["line"]).otherwise(""))
-    return F.split(F.array_join(lines, "\n"), r"\n\s*\n")
+def passages(lines: Column, level: Column) -> Column:
+    """The passages at a quote level of a text's ``quoted_lines``, with their line breaks."""
+    kept = F.transform(lines, lambda q: F.when(q["level"] == level, q["line"]).otherwise(""))
+    return F.split(F.array_join(kept, "\n"), r"\n\s*\n")
 
 
 def passage_keys(passage: Column) -> Column:
@@ -60,17 +61,18 @@ def reply_links(messages: DataFrame) -> DataFrame:
     One row per distinct (``conv_id``, ``turn``) without nulls. An own sentence
     or line counts for the earliest message that has it, so a repeated one has
     one origin. A passage's lines count only if none of its sentences is found,
-    as a wrapped line may be a few common words. Of the messages quoted at the
-    first level, the latest is answered.
+    as a wrapped line may be a few common words. Of the messages found at the
+    lowest quote level that has any, the latest is answered.
     """
     named = messages.where("conv_id is not null and turn is not null")
-    levels = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), passages(F.col("text"), level).alias("passages")) for level in (0, 1)))).alias("q")
-    parts = named.select("conv_id", "turn", levels).select("conv_id", "turn", "q.level", F.posexplode("q.passages").alias("place", "passage"))
+    levels = F.array_union(F.array(F.lit(0)), F.transform("lines", lambda q: q["level"]))
+    each = named.select("conv_id", "turn", quoted_lines(F.col("text")).alias("lines")).select("conv_id", "turn", "lines", F.explode(levels).alias("level"))
+    parts = each.select("conv_id", "turn", "level", F.posexplode(passages(F.col("lines"), F.col("level"))).alias("place", "passage"))
     keyed = stored(parts.select("conv_id", "turn", "level", "place", F.explode_outer(passage_keys(F.col("passage"))).alias("k")).select("conv_id", "turn", "level", "place", "k.key", "k.whole"), "threads")
     origins = keyed.where("level = 0 and key is not null").groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quotes = keyed.where("level = 1 and key is not null").join(origins, ["conv_id", "key"]).where("origin < turn")
-    answered = quotes.groupBy("conv_id", "turn", "place").agg(F.coalesce(F.max(F.when(F.col("whole"), F.col("origin"))), F.max("origin")).alias("origin"))
-    parents = answered.groupBy("conv_id", "turn").agg(F.max("origin").alias("parent"))
+    quotes = keyed.where("level > 0 and key is not null").join(origins, ["conv_id", "key"]).where("origin < turn")
+    answered = quotes.groupBy("conv_id", "turn", "level", "place").agg(F.coalesce(F.max(F.when(F.col("whole"), F.col("origin"))), F.max("origin")).alias("origin"))
+    parents = answered.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("parent"))
     return keyed.groupBy("conv_id", "turn").agg(F.count("*").alias("lines")).drop("lines").join(parents, ["conv_id", "turn"], "left")
 
 

@@ -85,6 +85,13 @@ def with_ratio(urls: DataFrame, models: DataFrame) -> DataFrame:
     return trigrams(urls.select("url").distinct(), "url").join(F.broadcast(models), "gram").groupBy("url").agg(F.avg("ratio").alias("score"))
 
 
+def unseen_scores(known: DataFrame) -> DataFrame:
+    """Known URLs with the ``score`` that they get from models of the other half of them."""
+    halves = known.withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2)))
+    first, second = (halves.where(F.col("half") == half) for half in (0, 1))
+    return with_ratio(first, character_models(second)).unionByName(with_ratio(second, character_models(first)))
+
+
 def threshold(scored: DataFrame) -> float:
     """The least ``score`` to allow: it makes the fewest errors on known URLs, each ``verdict`` weighing the same.
 
@@ -113,7 +120,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     known = ruled.where("found is not null").select("url", "found.verdict")
     models = stored(character_models(known), "urls")
     scores = stored(with_ratio(pages, models), "urls")
-    least = threshold(known.join(scores, "url"))
+    least = threshold(known.join(unseen_scores(known), "url"))
     score = F.coalesce("score", F.lit(0.0))
     judged = F.coalesce("found.verdict", F.when(score >= least, "allow").otherwise("block"))
     return ruled.join(scores, "url", "left").select("page_id", "host", "path", F.col("found.rule").alias("rule"), judged.alias("verdict"), score.alias("score"))

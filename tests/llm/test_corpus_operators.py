@@ -315,6 +315,18 @@ def test_threads_follow_rewrapped_and_partial_quotations(spark):
     assert {r.turn: r.parent for r in found} == {0: None, 1: None, 2: 0, 3: 1}
 
 
+def test_threads_bridge_missing_messages(spark):
+    # A made-up thread: 2 quotes a lost answer to 0, 3 quotes 2 and what that quoted, 4 has quotations of many levels.
+    rows = [
+        (1, 0, "a", "Where is the red boat?"),
+        (1, 2, "c", "> > Where is the red boat?\n> It was sold.\nTo whom?"),
+        (1, 3, "a", "> > > Where is the red boat?\n>> It was sold.\n> To whom?\nTo Ann."),
+        (1, 4, "b", ">>>> Where is the red boat?\n>>> gone\n" + ">" * 300 + " To Ann.\nAh."),
+    ]
+    found = threads.conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: (r.parent, r.depth) for r in found} == {0: (None, 0), 2: (0, 1), 3: (2, 2), 4: (0, 1)}
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(1500, 16))
