@@ -80,17 +80,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Each message's first ancestor and its distance: ``conv_id``, ``turn``, ``parent``, ``root``, ``depth``.
 
     Every round doubles the distance that a message sees, so the rounds grow
-    with the logarithm of the longest chain of replies.
+    with the logarithm of the longest chain of replies. Messages that have found
+    their first ancestor take no further part.
     """
-    seen = stored(links.select("conv_id", "turn", "parent", F.coalesce("parent", "turn").alias("root"), F.col("parent").isNotNull().cast("long").alias("depth")), "threads")
-    reached = seen.agg(F.sum("depth")).first()[0]
-    while reached:
-        further = seen.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
-        seen = stored(seen.join(further, ["conv_id", "root"]).select("conv_id", "turn", "parent", F.col("next_root").alias("root"), (F.col("depth") + F.col("more")).alias("depth")), "threads")
-        before, reached = reached, seen.agg(F.sum("depth")).first()[0]
-        if reached == before:
-            break
-    return seen
+    parent = F.col("parent")
+    seen = stored(links.select("conv_id", "turn", "parent", F.coalesce("parent", "turn").alias("root"), parent.isNotNull().cast("long").alias("depth"), parent.isNull().alias("settled")), "threads")
+    while not seen.where("not settled").isEmpty():
+        further = seen.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"), "settled")
+        moved = seen.where("not settled").drop("settled").join(further, ["conv_id", "root"])
+        moved = moved.select("conv_id", "turn", "parent", F.col("next_root").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "settled")
+        seen = seen.where("settled").unionByName(stored(moved, "threads"))
+    return seen.drop("settled")
 
 
 def conversations(messages: DataFrame) -> DataFrame:

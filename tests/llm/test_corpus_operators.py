@@ -327,6 +327,13 @@ def test_threads_bridge_missing_messages(spark):
     assert {r.turn: (r.parent, r.depth) for r in found} == {0: (None, 0), 2: (0, 1), 3: (2, 2), 4: (0, 1)}
 
 
+def test_long_chains_of_replies_reach_their_first_message(spark):
+    links = [(1, i, i - 1 if i else None) for i in range(37)] + [(2, i, i // 2 if i else None) for i in range(20)] + [(3, 5, None)]
+    found = {(r.conv_id, r.turn): (r.root, r.depth) for r in threads.follow_links(spark.createDataFrame(links, "conv_id long, turn int, parent int")).collect()}
+    want = {(1, i): (0, i) for i in range(37)} | {(2, i): (0, i.bit_length()) for i in range(20)} | {(3, 5): (5, 0)}
+    assert found == want
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(1)
     x = draw.normal(size=(1500, 16))
