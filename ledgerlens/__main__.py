@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.plans import branch_workbooks, game_refresh, games, sales_jobs, sales_planning, wholesale, wholesale_dataset
+from ledgerlens.plans import branch_workbooks, game_refresh, games, sales_jobs, sales_planning, similar_games, wholesale, wholesale_dataset
 from ledgerlens.sources import game_csv
 from ledgerlens.sources.csv_io import read_csv, write_csv
 
@@ -94,6 +94,7 @@ JOBS = {
     "games.most_players": games.most_players_job,
     "games.publisher_price_mix": games.publisher_price_mix_job,
     "games.developer_leaderboard": games.developer_leaderboard_job,
+    "games.similar": similar_games.similar_games_job,
     "games.review_sentiment": games.review_sentiment_job,
     "games.ingest_csv_exports": game_csv.ingest_job,
 }
