@@ -23,10 +23,9 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("job", ["analysis_table"])
+@pytest.mark.parametrize("job", ["analysis_table", "fact_build"])
 def test_lines_are_stored_by_year_without_a_sort(small_dir, tmp_path, job):
     env = os.environ | {"PYTHONPATH": os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])}
     subprocess.run([sys.executable, "-c", RUN, job, small_dir, str(tmp_path)], check=True, env=env, timeout=300)
     log = next(path for path in tmp_path.iterdir() if path.is_file() and not path.name.startswith(".")).read_text()
-    assert "partitionBy" in log or "order_year" in log
-    assert "Sort [order_year" not in log
+    assert "order_year" in log and "Sort [order_year" not in log
