@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 from tokenizers import Tokenizer
@@ -86,6 +88,56 @@ def test_pieces_are_spliced_where_they_agree():
     assert list(counter.count(texts)) == [len(whole.encode(t, add_special_tokens=False)) for t in texts]
 
 
+def test_long_texts_without_spaces_are_spliced():
+    whole = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        counter = token_counts.Counter(file.read(), piece=40, overlap=32)
+    texts = [scraps(i, 60).replace(" ", "") for i in range(200)]
+    assert list(counter.count(texts)) == [len(whole.encode(t, add_special_tokens=False)) for t in texts]
+
+
+def test_known_words_are_not_tokenized_again():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        counter = token_counts.Counter(file.read())
+    real, asked = counter.tokenizer, []
+
+    def encode_all(texts, **options):
+        asked.extend(texts)
+        return real.encode_batch(texts, **options)
+
+    def tokenize(word):
+        asked.append(word)
+        return real.model.tokenize(word)
+
+    counter.tokenizer = SimpleNamespace(encode=real.encode, encode_batch=encode_all, encode_batch_fast=encode_all, model=SimpleNamespace(tokenize=tokenize))
+    text = "A house, a house. Another house!\nhouse a house\nhouse"
+    assert list(counter.count([text, text])) == [len(real.encode(text))] * 2
+    assert sorted(asked) == sorted(["Ġhouse", ",", "Ġa", ".", "ĠAnother", "!", "Ċ", "house"])
+
+
+def test_common_characters_form_the_tokenizers_words():
+    whole = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        counter = token_counts.Counter(file.read())
+    letters = "".join(c for c in map(chr, range(0x500)) if re.match(f"[{token_counts.LETTERS}]", c))
+    assert len(letters) > 500 and len(whole.pre_tokenizer.pre_tokenize_str(letters)) == 1
+    draw = random.Random(5)
+    signs = "".join(map(chr, range(33, 127)))
+    texts = ["".join(draw.choice(draw.choice((letters, signs, signs, "'  \n", "stmdrevl'"))) for _ in range(80)) for _ in range(3000)]
+    assert list(counter.count(texts)) == [len(whole.encode(t, add_special_tokens=False)) for t in texts]
+
+
+def test_white_space_before_a_special_token_stays_together():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        rules = json.load(file)
+    rules["model"]["vocab"]["ĠĠ"] = len(rules["model"]["vocab"]) + 1
+    rules["model"]["merges"].append(["Ġ", "Ġ"])
+    whole = Tokenizer.from_str(json.dumps(rules))
+    texts = ["a b  <|endoftext|> c", "a b <|endoftext|>  c", "a  <|endoftext"]
+    assert whole.encode(texts[0]).tokens == ["a", "Ġb", "ĠĠ", "<|endoftext|>", "Ġc"]
+    assert list(token_counts.Counter(json.dumps(rules)).count(texts)) == [len(whole.encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_tokenizers_that_change_texts_are_refused(docs):
     with pytest.raises(ValueError, match="byte-level"):
         token_counts.count_tokens(docs([]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
