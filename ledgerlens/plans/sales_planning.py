sales_product_companions: form product pairs within one basket per order

Symptom: counting which products are bought together shuffled 289 MB for 2.6 million order lines, several times the size of the input.
Evidence: order and product names were shuffled once to drop repeated lines, twice more to join the orders with themselves, and again to count the orders; the join's two sides alone were 124 MB.
Fix: lines are grouped into one basket of different products per order, with a single shuffle; pairs are formed within the basket, so the join is gone, and orders are counted by counting baskets.
Effect: at 1 GB of input CPU 698 -> 528 s, shuffle 3.38 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 3322 -> 2285 s, shuffle 26.08 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 522 -> 470 MB; with hot keys, at 1 GB of input CPU 756 -> 531 s, shuffle 3.38 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -199,14 +199,19 @@ def product_companions(lines: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products that share the most orders with it.
 
     ``share_pct`` is the share of the product's orders that hold the companion;
-    ``lift`` compares it with the companion's share of all orders. Pairs are
-    formed once, in name order, and counted before they are turned around.
+    ``lift`` compares it with the companion's share of all orders. Lines are
+    shuffled once, into one basket of different products per order, so a basket
+    is never larger than the product list. Pairs are formed within it, in name
+    order, and counted before they are turned around.
     """
-    baskets = materialize(lines.where("product_name is not null").select("order_number", "product_name").distinct())
-    sizes = materialize(baskets.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders")))
-    n = baskets.select(F.count_distinct("order_number")).scalar()
-    other = baskets.select("order_number", F.col("product_name").alias("companion"))
-    pairs = baskets.join(other, "order_number").where("product_name < companion").groupBy("product_name", "companion").agg(F.count(F.lit(1)).alias("n_orders"))
+    named = lines.where("product_name is not null")
+    baskets = materialize(named.groupBy("order_number").agg(F.collect_set("product_name").alias("products")))
+    each = baskets.select("order_number", "products", F.explode("products").alias("product_name"))
+    sizes = materialize(each.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders")))
+    n = baskets.select(F.count("order_number")).scalar()
+    # Lines without an order number weren't bought together.
+    together = each.where("order_number is not null").select("product_name", F.explode("products").alias("companion"))
+    pairs = together.where("product_name < companion").groupBy("product_name", "companion").agg(F.count(F.lit(1)).alias("n_orders"))
     turned = F.array(F.struct("product_name", "companion"), F.struct(F.col("companion").alias("product_name"), F.col("product_name").alias("companion")))
     both = pairs.select("n_orders", F.inline(turned))
     best = Window.partitionBy("product_name").orderBy(F.desc("n_orders"), "companion")
